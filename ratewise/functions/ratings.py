@@ -18,6 +18,8 @@ ASCII_SPACE = r"[ \t\n\r\x0B\x0C]"
 # \z (not $) so that a trailing Unicode line separator cannot slip through.
 DECIMAL_TEXT = r"\A" + ASCII_SPACE + r"*([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)" + ASCII_SPACE + r"*\z"
 
+PLAIN_DIGITS = ("0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
+
 BLANK_TEXT = r"\A" + ASCII_SPACE + r"*\z"
 
 # Star ratings are valid between these bounds, inclusive.
@@ -31,10 +33,13 @@ def _col(c: Column | str) -> Column:
 
 def parse_rating(c: Column | str) -> Column:
     """Numeric value of a rating text as DOUBLE, or NULL when it is not a decimal number."""
-    text = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
-    value = F.when(text != "", text.try_cast("double"))
+    text = _col(c)
+    # No match extracts '', which try_cast turns into NULL: the pattern runs once per row.
+    value = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
     # A huge exponent overflows to +-Infinity; such text is not a usable number.
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    general = F.when(F.abs(value) < F.lit(float("inf")), value)
+    # Plain one-digit star ratings are most rows; they skip the pattern.
+    return F.when(text.isin(*PLAIN_DIGITS), text.try_cast("double")).otherwise(general)
 
 
 def valid_star(value: Column | str) -> Column:

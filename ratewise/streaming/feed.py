@@ -1,10 +1,13 @@
 """Streaming ingestion and running aggregates of the rating change feed.
 
-Redelivered copies share ``update_id`` and every value, including ``received_at``. The
-stream is watermarked on ``received_at`` and de-duplicated with
-``dropDuplicatesWithinWatermark``: state holds an id only while copies can still arrive, so
-it stays bounded however long the feed runs. The feed arrives in ``received_at`` order, so
-an original record is never behind the watermark; a copy behind it is dropped either way.
+Redelivered copies share ``update_id`` and every value. By default the stream is
+de-duplicated exactly with ``dropDuplicates("update_id")``: the ids seen so far live in the
+streaming state (partitioned over the shuffle partitions and kept in the checkpoint; use
+the RocksDB state store on a cluster), so a copy is dropped however late it arrives and
+whatever order the feed comes in. When the feed is known to arrive in ``received_at``
+order within a tolerance, passing ``tolerance`` switches to
+``dropDuplicatesWithinWatermark``, which forgets ids once no copy can still arrive and
+keeps the state bounded; records behind the watermark are then dropped.
 
 Exactly-once output without a transactional table format:
 
@@ -47,7 +50,9 @@ def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger:
     return reader.parquet(feed_path)
 
 
-def _deduplicated(stream: DataFrame, tolerance: str) -> DataFrame:
+def _deduplicated(stream: DataFrame, tolerance: str | None) -> DataFrame:
+    if tolerance is None:
+        return stream.dropDuplicates(["update_id"])
     return stream.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["update_id"])
 
 
@@ -66,7 +71,7 @@ def ingest_feed(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    tolerance: str = "1 hour",
+    tolerance: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append valid, de-duplicated records to ``<table_dir>/clean`` and invalid ones, with the
@@ -153,7 +158,7 @@ ITEM_TOTALS = "asin string, n_updates long, rating_sum long, last_rated_at times
 
 
 def maintain_item_stats(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, tolerance: str = "1 hour", available_now: bool = True
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, tolerance: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Running per-product update count, rating sum and latest rating time."""
 
@@ -186,7 +191,7 @@ DAILY_TOTALS = "day date, source string, n_updates long, rating_sum long"
 
 
 def count_daily_updates(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, tolerance: str = "1 hour", available_now: bool = True
+    stream: DataFrame, table_dir: str, checkpoint_dir: str, tolerance: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Valid updates per (UTC day of rated_at, source); a late record adds to its own day."""
 

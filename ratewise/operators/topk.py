@@ -17,15 +17,27 @@ items and still return k), with no global cap on candidates.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The block scorer runs in Python workers; shipping this module's functions by value means
+# executors need NumPy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Score-matrix cells computed at once inside a task (doubles): bounds task memory to ~32 MB.
 _CELLS_PER_CHUNK = 1 << 22
 
+# Lists up to this length are found by repeated argmax rather than argpartition.
+_ARGMAX_ROUNDS = 16
+
+# Smallest user block worth a matrix product of its own.
+_MIN_USER_BLOCK = 256
+
 _BLOCK_SCHEMA = "user_idx int, item_idx int, score double, rank int, _want int"
 
 
@@ -41,6 +53,82 @@ def _empty() -> pd.DataFrame:
     )
 
 
+def _rank_candidates(rows, cols, vals, want):
+    """Order candidates by (row, score desc, column asc) and keep `want[row]` per row."""
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
+    keep = rank <= want[rows]
+    return rows[keep], cols[keep], vals[keep], rank[keep]
+
+
+def _chunk_top(scores: np.ndarray, want: np.ndarray):
+    """Per row of `scores`, the `want[row]` best columns by (score desc, column asc).
+
+    Short lists take `want` rounds of ``argmax``, which returns the first (smallest)
+    column among equal maxima, so ties resolve exactly as required. Long lists (users who
+    rated many items) use ``argpartition`` over their rows.
+    """
+    short = want <= _ARGMAX_ROUNDS
+    if short.all():
+        return _top_by_argmax(scores, want)
+    if not short.any():
+        return _top_by_partition(scores, want)
+    rows_s, rows_l = np.nonzero(short)[0], np.nonzero(~short)[0]
+    a = _top_by_argmax(scores[rows_s], want[rows_s])
+    b = _top_by_partition(scores[rows_l], want[rows_l])
+    return (
+        np.concatenate([rows_s[a[0]], rows_l[b[0]]]),
+        np.concatenate([a[1], b[1]]),
+        np.concatenate([a[2], b[2]]),
+        np.concatenate([a[3], b[3]]),
+    )
+
+
+def _top_by_argmax(scores: np.ndarray, want: np.ndarray):
+    """`want` rounds of row-wise argmax; overwrites `scores`."""
+    n_rows = scores.shape[0]
+    all_rows = np.arange(n_rows)
+    rows, cols, vals, rank = [], [], [], []
+    for j in range(int(want.max())):
+        best = scores.argmax(axis=1)
+        value = scores[all_rows, best]
+        keep = want > j
+        rows.append(all_rows[keep])
+        cols.append(best[keep])
+        vals.append(value[keep])
+        rank.append(np.full(int(keep.sum()), j + 1))
+        scores[all_rows, best] = -np.inf
+    return np.concatenate(rows), np.concatenate(cols), np.concatenate(vals), np.concatenate(rank)
+
+
+def _top_by_partition(scores: np.ndarray, want: np.ndarray):
+    """``argpartition`` picks candidates in linear time; a row whose cut-off score is
+    shared by a column outside the candidates (a tie at the cut) is redone over all its
+    columns."""
+    n_rows, n_cols = scores.shape
+    k_max = int(want.max())
+    if k_max < n_cols:
+        idx = np.argpartition(-scores, k_max - 1, axis=1)[:, :k_max]
+    else:
+        idx = np.broadcast_to(np.arange(n_cols), scores.shape)
+    vals = np.take_along_axis(scores, idx, axis=1)
+    kth = -np.sort(-vals, axis=1)[np.arange(n_rows), want - 1]
+    at_least = (scores >= kth[:, None]).sum(axis=1)
+    among = (vals >= kth[:, None]).sum(axis=1)
+    tied = at_least > among
+    rows = np.repeat(np.arange(n_rows), idx.shape[1])
+    fast = ~tied[rows]
+    r, c, v = rows[fast], idx.reshape(-1)[fast], vals.reshape(-1)[fast]
+    if tied.any():
+        tied_rows = np.nonzero(tied)[0]
+        sub_r, sub_c = np.nonzero(scores[tied_rows] >= kth[tied_rows][:, None])
+        r = np.concatenate([r, tied_rows[sub_r]])
+        c = np.concatenate([c, sub_c])
+        v = np.concatenate([v, scores[tied_rows[sub_r], sub_c]])
+    return _rank_candidates(r, c, v, want)
+
+
 def _block_top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     """Best `_want` items per user of one user block against one item block.
 
@@ -61,21 +149,7 @@ def _block_top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     for lo in range(0, len(x), step):
         scores = x[lo : lo + step] @ y.T
         want = np.minimum(wanted[lo : lo + step], n_items)
-        k_max = int(want.max())
-        if k_max < n_items:
-            best = -np.partition(-scores, k_max - 1, axis=1)[:, :k_max]
-        else:
-            best = scores
-        best = -np.sort(-best, axis=1)
-        threshold = best[np.arange(len(want)), want - 1]
-        # Every item scoring at least the k-th best value: includes all ties at the cut.
-        rows, cols = np.nonzero(scores >= threshold[:, None])
-        vals = scores[rows, cols]
-        order = np.lexsort((cols, -vals, rows))
-        rows, cols, vals = rows[order], cols[order], vals[order]
-        rank = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
-        keep = rank <= want[rows]
-        rows, cols, vals, rank = rows[keep], cols[keep], vals[keep], rank[keep]
+        rows, cols, vals, rank = _chunk_top(scores, want)
         parts.append(
             pd.DataFrame(
                 {
@@ -108,8 +182,11 @@ def top_k_items(
     spark = user_factors.sparkSession
     if n_users == 0 or n_items == 0:
         return spark.createDataFrame([], "user_idx int, item_idx int, score double, rank int")
-    user_blocks = max(1, math.ceil(n_users / user_block))
+    # Enough user blocks to keep every core busy, but no block under _MIN_USER_BLOCK users.
+    cores = spark.sparkContext.defaultParallelism
+    user_blocks = max(math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / _MIN_USER_BLOCK)))
     item_blocks = max(1, math.ceil(n_items / item_block))
+    tasks = user_blocks * item_blocks
     want = F.lit(k) + (F.coalesce(F.col(extra), F.lit(0)) if extra else F.lit(0))
     users = user_factors.select(
         F.col("user_idx").cast("int").alias("user_idx"), "features", want.cast("int").alias("_want")
@@ -120,6 +197,10 @@ def top_k_items(
     # Each item vector is sent to every user block (and each user to every item block).
     users = users.withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<bigint>")))
     items = items.withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)).cast("array<bigint>")))
+    # Both sides are partitioned the same way with a fixed task count: the work is compute
+    # bound, so adaptive execution must not merge blocks into fewer tasks by byte size.
+    users = users.repartition(tasks, "_ub", "_ib")
+    items = items.repartition(tasks, "_ub", "_ib")
     winners = (
         users.groupBy("_ub", "_ib")
         .cogroup(items.groupBy("_ub", "_ib"))

@@ -107,10 +107,8 @@ def ingest_raw_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write valid raw rows (numeric rating) to a clean table and the rest, with a reason,
     to a quarantine table; return the clean rows."""
     out = out_dir or job_dir(spark, "raw_ratings_ingest")
-    clean, quarantine = quality.split_raw_ratings(inputs.raw(spark, tables_dir))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    quality.write_validated(inputs.raw(spark, tables_dir), out)
+    return quality.read_validated(spark, out, "clean")
 
 
 def quarantine_raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL, one file per job named after it: what the job returns, stated over the
+"""Expected-result SQL, one file per job named after it: what the job returns, stated over the
 input tables registered as views under their table names. Used to test the jobs."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text."""
     folder = resources.files(__name__)
     return {

@@ -42,7 +42,9 @@ def test_first_rows_distributed_path(spark):
     df = spark.createDataFrame(rows, "k string, v int")
     order = [F.col("k").asc_nulls_first(), F.col("v").asc()]
     got = first_rows(df, 777, order, small_limit=0).collect()
-    key = lambda r: ((r[0] is not None, r[0] or ""), r[1])
+    def key(r):
+        return ((r[0] is not None, r[0] or ""), r[1])
+
     assert sorted(map(tuple, got), key=key) == sorted(rows, key=key)[:777]
 
 

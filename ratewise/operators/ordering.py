@@ -5,7 +5,7 @@ single task. Instead rows are range-partitioned on the ordering, sorted inside e
 partition and tagged with ``monotonically_increasing_id`` (partition number in the upper
 bits, position inside the partition in the lower 33 bits). The tagged rows are checkpointed
 so that the sampled range bounds and the tags are fixed, then each partition's start offset
-is the running total of the sizes of the partitions before it -- a table with one row per
+is the running total of the sizes of the partitions before it, computed from one count per
 partition. The only per-row work is an add.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.sources.storage import checkpoint_root
@@ -33,8 +33,14 @@ def with_global_position(
     position_col: str = "position",
     start: int = 0,
     partitions: int | None = None,
+    max_position: int | None = None,
 ) -> DataFrame:
-    """Add `position_col` = start, start+1, ... following `order` (ties in arbitrary order)."""
+    """Add `position_col` = start, start+1, ... following `order` (ties in arbitrary order).
+    Raises when a position would exceed `max_position`.
+
+    The per-partition sizes (one number per partition) are the only values brought to the
+    driver; each row's position is its partition's offset plus its place in the partition.
+    """
     checkpoint_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(_partitions(df, partitions), *order)
@@ -42,18 +48,19 @@ def with_global_position(
         .withColumn("_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    tagged = tagged.withColumn("_part", F.shiftright("_tag", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition, so this unpartitioned window is bounded by the partition count.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(position_col, F.col("_offset") + F.col("_local") + F.lit(start))
-        .drop("_tag", "_part", "_local", "_offset")
-    )
+    part = F.shiftright("_tag", _LOCAL_BITS)
+    local = F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    sizes = dict(tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], start
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    if max_position is not None and running - 1 > max_position:
+        raise ValueError(f"{running - start} rows do not fit positions up to {max_position}")
+    if not offsets:
+        return tagged.drop("_tag").withColumn(position_col, F.lit(None).cast("long"))
+    offset = F.array(*[F.lit(o).cast("long") for o in offsets])[part.cast("int")]
+    return tagged.withColumn(position_col, offset + local).drop("_tag")
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column], small_limit: int = 100_000) -> DataFrame:

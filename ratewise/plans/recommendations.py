@@ -20,8 +20,13 @@ def _top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.top_k_items(users, items, TOP_K)
 
 
+def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-3 rows straight from the scorer (the same rows as the flattened lists)."""
+    return _top(spark, tables_dir).select("user_idx", "item_idx", "score")
+
+
 def _positive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topk.positive_scores(flatten_recommendations(spark, tables_dir))
+    return topk.positive_scores(_flat(spark, tables_dir))
 
 
 def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def join_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exclude_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topk.exclude_rated(flatten_recommendations(spark, tables_dir), _rated(spark, tables_dir))
+    return topk.exclude_rated(_flat(spark, tables_dir), _rated(spark, tables_dir))
 
 
 def rank_top_n_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def export_recommendations_csv(spark: SparkSession, tables_dir: str, out_dir: st
 
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, items = inputs.saved_model(spark, tables_dir)
-    return topk.coverage(flatten_recommendations(spark, tables_dir), items)
+    return topk.coverage(_flat(spark, tables_dir), items)
 
 
 def publish_recommendations(

@@ -58,3 +58,11 @@ def test_extend_dictionary_keeps_stored_indexes(spark):
         spark.createDataFrame(list(out.items()), "user_id string, user_index long"), [raw, feed], "user_id", "user_index"
     )
     assert {r.user_id: r.user_index for r in again.collect()} == out
+
+
+def test_positions_beyond_limit_raise(spark):
+    import pytest
+
+    df = spark.createDataFrame([(i,) for i in range(10)], "v int")
+    with pytest.raises(ValueError):
+        with_global_position(df, [F.col("v")], "pos", start=5, max_position=10)

@@ -10,8 +10,13 @@ a per-user window merges the block winners.
 
 Spark's ``ALSModel.recommendForAllUsers`` does the same blocked product but breaks equal
 scores arbitrarily; here ties are broken by the smaller item index, so lists are
-reproducible. A per-user `extra` count widens that user's list (used to drop already-rated
-items and still return k), with no global cap on candidates.
+reproducible.
+
+To recommend only items a user has not rated, the rated (user, item) pairs travel with the
+user rows: each pair is routed to the one task that scores that user against that item,
+where its score is masked out before the best k are taken. A pair is sent exactly once, so
+even a user who rated most of the catalogue adds only their own pairs, spread over the item
+blocks, and the lists come out full without widening or re-ranking.
 """
 
 from __future__ import annotations
@@ -38,7 +43,7 @@ _ARGMAX_ROUNDS = 16
 # Smallest user block worth a matrix product of its own.
 _MIN_USER_BLOCK = 256
 
-_BLOCK_SCHEMA = "user_idx int, item_idx int, score double, rank int, _want int"
+_BLOCK_SCHEMA = "user_idx int, item_idx int, score double, rank int"
 
 
 def _empty() -> pd.DataFrame:
@@ -48,75 +53,46 @@ def _empty() -> pd.DataFrame:
             "item_idx": pd.Series([], dtype="int32"),
             "score": pd.Series([], dtype="float64"),
             "rank": pd.Series([], dtype="int32"),
-            "_want": pd.Series([], dtype="int32"),
         }
     )
 
 
-def _rank_candidates(rows, cols, vals, want):
-    """Order candidates by (row, score desc, column asc) and keep `want[row]` per row."""
-    order = np.lexsort((cols, -vals, rows))
-    rows, cols, vals = rows[order], cols[order], vals[order]
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") + 1
-    keep = rank <= want[rows]
-    return rows[keep], cols[keep], vals[keep], rank[keep]
-
-
-def _chunk_top(scores: np.ndarray, want: np.ndarray):
-    """Per row of `scores`, the `want[row]` best columns by (score desc, column asc).
+def _chunk_top(scores: np.ndarray, k: int):
+    """Per row of `scores`, the k best columns by (score desc, column asc), skipping
+    masked (-inf) entries.
 
-    Short lists take `want` rounds of ``argmax``, which returns the first (smallest)
-    column among equal maxima, so ties resolve exactly as required. Long lists (users who
-    rated many items) use ``argpartition`` over their rows.
+    Short lists take k rounds of ``argmax``, which returns the first (smallest) column among
+    equal maxima, so ties resolve exactly as required. Long lists use ``argpartition``.
     """
-    short = want <= _ARGMAX_ROUNDS
-    if short.all():
-        return _top_by_argmax(scores, want)
-    if not short.any():
-        return _top_by_partition(scores, want)
-    rows_s, rows_l = np.nonzero(short)[0], np.nonzero(~short)[0]
-    a = _top_by_argmax(scores[rows_s], want[rows_s])
-    b = _top_by_partition(scores[rows_l], want[rows_l])
-    return (
-        np.concatenate([rows_s[a[0]], rows_l[b[0]]]),
-        np.concatenate([a[1], b[1]]),
-        np.concatenate([a[2], b[2]]),
-        np.concatenate([a[3], b[3]]),
-    )
+    k = min(k, scores.shape[1])
+    rows, cols, vals, rank = _top_by_argmax(scores, k) if k <= _ARGMAX_ROUNDS else _top_by_partition(scores, k)
+    keep = vals > -np.inf
+    return rows[keep], cols[keep], vals[keep], rank[keep]
 
 
-def _top_by_argmax(scores: np.ndarray, want: np.ndarray):
-    """`want` rounds of row-wise argmax; overwrites `scores`."""
-    n_rows = scores.shape[0]
-    all_rows = np.arange(n_rows)
+def _top_by_argmax(scores: np.ndarray, k: int):
+    """k rounds of row-wise argmax; overwrites `scores`."""
+    all_rows = np.arange(scores.shape[0])
     rows, cols, vals, rank = [], [], [], []
-    for j in range(int(want.max())):
+    for j in range(k):
         best = scores.argmax(axis=1)
-        value = scores[all_rows, best]
-        keep = want > j
-        rows.append(all_rows[keep])
-        cols.append(best[keep])
-        vals.append(value[keep])
-        rank.append(np.full(int(keep.sum()), j + 1))
+        rows.append(all_rows)
+        cols.append(best)
+        vals.append(scores[all_rows, best])
+        rank.append(np.full(len(all_rows), j + 1))
         scores[all_rows, best] = -np.inf
     return np.concatenate(rows), np.concatenate(cols), np.concatenate(vals), np.concatenate(rank)
 
 
-def _top_by_partition(scores: np.ndarray, want: np.ndarray):
+def _top_by_partition(scores: np.ndarray, k: int):
     """``argpartition`` picks candidates in linear time; a row whose cut-off score is
     shared by a column outside the candidates (a tie at the cut) is redone over all its
     columns."""
     n_rows, n_cols = scores.shape
-    k_max = int(want.max())
-    if k_max < n_cols:
-        idx = np.argpartition(-scores, k_max - 1, axis=1)[:, :k_max]
-    else:
-        idx = np.broadcast_to(np.arange(n_cols), scores.shape)
+    idx = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k < n_cols else np.broadcast_to(np.arange(n_cols), scores.shape)
     vals = np.take_along_axis(scores, idx, axis=1)
-    kth = -np.sort(-vals, axis=1)[np.arange(n_rows), want - 1]
-    at_least = (scores >= kth[:, None]).sum(axis=1)
-    among = (vals >= kth[:, None]).sum(axis=1)
-    tied = at_least > among
+    kth = -np.sort(-vals, axis=1)[:, k - 1]
+    tied = (scores >= kth[:, None]).sum(axis=1) > (vals >= kth[:, None]).sum(axis=1)
     rows = np.repeat(np.arange(n_rows), idx.shape[1])
     fast = ~tied[rows]
     r, c, v = rows[fast], idx.reshape(-1)[fast], vals.reshape(-1)[fast]
@@ -126,30 +102,49 @@ def _top_by_partition(scores: np.ndarray, want: np.ndarray):
         r = np.concatenate([r, tied_rows[sub_r]])
         c = np.concatenate([c, sub_c])
         v = np.concatenate([v, scores[tied_rows[sub_r], sub_c]])
-    return _rank_candidates(r, c, v, want)
+    order = np.lexsort((c, -v, r))
+    r, c, v = r[order], c[order], v[order]
+    rank = np.arange(len(r)) - np.searchsorted(r, r, side="left") + 1
+    keep = rank <= k
+    return r[keep], c[keep], v[keep], rank[keep]
 
 
-def _block_top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-    """Best `_want` items per user of one user block against one item block.
+def _block_top_k(left: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+    """Best `_k` items per user of one user block against one item block.
 
-    Ordering is by score descending, then item index ascending: items are sorted by index,
-    so among equal scores the smaller column position is the smaller item index.
+    `left` holds the block's user rows (``_rated`` NULL) and the rated pairs routed to this
+    block (``_rated`` = item index). Ordering is by score descending, then item index
+    ascending: items are sorted by index, so among equal scores the smaller column position
+    is the smaller item index.
     """
+    is_pair = left["_rated"].notna().to_numpy()
+    users = left[~is_pair]
     if users.empty or items.empty:
         return _empty()
+    k = int(users["_k"].iloc[0])
     items = items.sort_values("item_idx", kind="stable")
     item_ids = items["item_idx"].to_numpy(dtype=np.int64)
+    users = users.sort_values("user_idx", kind="stable")
+    user_ids = users["user_idx"].to_numpy(dtype=np.int64)
     y = np.stack(items["features"].to_numpy()).astype(np.float64)
     x = np.stack(users["features"].to_numpy()).astype(np.float64)
-    user_ids = users["user_idx"].to_numpy(dtype=np.int64)
-    wanted = users["_want"].to_numpy(dtype=np.int64)
     n_items = len(item_ids)
+    # Rated pairs as (row, column) positions of this block's score matrix.
+    pairs = left[is_pair]
+    p_user = pairs["user_idx"].to_numpy(dtype=np.int64)
+    p_item = pairs["_rated"].to_numpy(dtype=np.int64)
+    p_row = np.searchsorted(user_ids, p_user)
+    p_col = np.searchsorted(item_ids, p_item)
+    found = (p_row < len(user_ids)) & (p_col < n_items)
+    found[found] &= (user_ids[p_row[found]] == p_user[found]) & (item_ids[p_col[found]] == p_item[found])
+    p_row, p_col = p_row[found], p_col[found]
     step = max(1, _CELLS_PER_CHUNK // n_items)
     parts = []
     for lo in range(0, len(x), step):
         scores = x[lo : lo + step] @ y.T
-        want = np.minimum(wanted[lo : lo + step], n_items)
-        rows, cols, vals, rank = _chunk_top(scores, want)
+        in_chunk = (p_row >= lo) & (p_row < lo + step)
+        scores[p_row[in_chunk] - lo, p_col[in_chunk]] = -np.inf
+        rows, cols, vals, rank = _chunk_top(scores, k)
         parts.append(
             pd.DataFrame(
                 {
@@ -157,29 +152,65 @@ def _block_top_k(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
                     "item_idx": item_ids[cols].astype(np.int32),
                     "score": vals,
                     "rank": rank.astype(np.int32),
-                    "_want": wanted[lo + rows].astype(np.int32),
                 }
             )
         )
     return pd.concat(parts, ignore_index=True)
 
 
+# Thread-count variables of the BLAS libraries NumPy may be built with.
+_BLAS_THREADS = ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS")
+
+
+def single_threaded_blas(spark) -> None:
+    """Each task already owns a core, so the Python workers' BLAS must not start a thread per
+    core on top (that oversubscribes the executor several times over). Settings the user
+    made for the executors' environment are kept."""
+    env = spark.sparkContext.environment
+    for name in _BLAS_THREADS:
+        env.setdefault(name, "1")
+
+
+def _partition_keys(spark, n: int) -> list[int]:
+    """For each b in 0..n-1 an integer that hash partitioning into n partitions sends to
+    partition b (Spark partitions by pmod(murmur3 hash, n), exposed as ``hash``).
+
+    Keying block b by it gives every block a task of its own instead of letting hash
+    collisions stack several blocks on one task while others stay idle.
+    """
+    span = 64 * n
+    while True:
+        found = (
+            spark.range(0, span)
+            .select(F.col("id").cast("int").alias("v"))
+            .groupBy(F.pmod(F.hash("v"), F.lit(n)).alias("b"))
+            .agg(F.min("v").alias("v"))
+            .collect()
+        )
+        if len(found) == n:
+            keys = dict((r.b, r.v) for r in found)
+            return [keys[b] for b in range(n)]
+        span *= 4
+
+
 def top_k_items(
     user_factors: DataFrame,
     item_factors: DataFrame,
     k: int,
-    extra: str | None = None,
+    rated: DataFrame | None = None,
     user_block: int = 4096,
     item_block: int = 1 << 18,
 ) -> DataFrame:
-    """``user_idx, item_idx, score, rank`` with the k (+ `extra`) best items per user.
+    """``user_idx, item_idx, score, rank`` with the k best items per user.
 
-    `user_factors` has user_idx, features (and `extra` if given); `item_factors` has
-    item_idx, features. Ranks run 1..m per user; m < k only when fewer items exist.
+    `user_factors` has user_idx, features; `item_factors` has item_idx, features. With
+    `rated` (user_idx, item_idx pairs) those pairs are never recommended. Ranks run 1..m
+    per user; m < k only when fewer eligible items exist.
     """
     n_users = user_factors.count()
     n_items = item_factors.count()
     spark = user_factors.sparkSession
+    single_threaded_blas(spark)
     if n_users == 0 or n_items == 0:
         return spark.createDataFrame([], "user_idx int, item_idx int, score double, rank int")
     # Enough user blocks to keep every core busy, but no block under _MIN_USER_BLOCK users.
@@ -187,29 +218,58 @@ def top_k_items(
     user_blocks = max(math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / _MIN_USER_BLOCK)))
     item_blocks = max(1, math.ceil(n_items / item_block))
     tasks = user_blocks * item_blocks
-    want = F.lit(k) + (F.coalesce(F.col(extra), F.lit(0)) if extra else F.lit(0))
-    users = user_factors.select(
-        F.col("user_idx").cast("int").alias("user_idx"), "features", want.cast("int").alias("_want")
-    ).withColumn("_ub", F.pmod(F.xxhash64("user_idx"), F.lit(user_blocks)))
-    items = item_factors.select(F.col("item_idx").cast("int").alias("item_idx"), "features").withColumn(
-        "_ib", F.pmod(F.xxhash64("item_idx"), F.lit(item_blocks))
+
+    def user_block_of(c: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(c).cast("int")), F.lit(user_blocks))
+
+    def item_block_of(c: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(c).cast("int")), F.lit(item_blocks))
+
+    every_item_block = F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<bigint>"))
+    keys = F.array(*[F.lit(v) for v in _partition_keys(spark, tasks)])
+    left = user_factors.select(
+        F.col("user_idx").cast("int").alias("user_idx"),
+        "features",
+        F.lit(None).cast("int").alias("_rated"),
+        F.lit(k).alias("_k"),
+        user_block_of("user_idx").alias("_ub"),
+        every_item_block.alias("_ib"),
+    )
+    if rated is not None:
+        # Each rated pair goes only to the task scoring that user against that item.
+        pairs = rated.select(
+            F.col("user_idx").cast("int").alias("user_idx"),
+            F.lit(None).cast("array<float>").alias("features"),
+            F.col("item_idx").cast("int").alias("_rated"),
+            F.lit(k).alias("_k"),
+            user_block_of("user_idx").alias("_ub"),
+            item_block_of("item_idx").alias("_ib"),
+        ).where(F.col("user_idx").isNotNull() & F.col("_rated").isNotNull())
+        left = left.unionByName(pairs)
+    # Each item vector is sent to every user block.
+    items = item_factors.select(
+        F.col("item_idx").cast("int").alias("item_idx"),
+        "features",
+        item_block_of("item_idx").alias("_ib"),
+        F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)).cast("array<bigint>")).alias("_ub"),
     )
-    # Each item vector is sent to every user block (and each user to every item block).
-    users = users.withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<bigint>")))
-    items = items.withColumn("_ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)).cast("array<bigint>")))
-    # Both sides are partitioned the same way with a fixed task count: the work is compute
-    # bound, so adaptive execution must not merge blocks into fewer tasks by byte size.
-    users = users.repartition(tasks, "_ub", "_ib")
-    items = items.repartition(tasks, "_ub", "_ib")
+    # One task per block pair: both sides are hash partitioned by a key that maps block
+    # (ub, ib) to partition ub * item_blocks + ib. The count is fixed because the work is
+    # compute bound; adaptive execution must not merge blocks into fewer tasks by byte size.
+    def keyed(df: DataFrame) -> DataFrame:
+        block = (F.col("_ub") * F.lit(item_blocks) + F.col("_ib")).cast("int")
+        return df.withColumn("_key", keys[block]).drop("_ub", "_ib").repartition(tasks, "_key")
+
     winners = (
-        users.groupBy("_ub", "_ib")
-        .cogroup(items.groupBy("_ub", "_ib"))
+        keyed(left)
+        .groupBy("_key")
+        .cogroup(keyed(items).groupBy("_key"))
         .applyInPandas(_block_top_k, _BLOCK_SCHEMA)
     )
     if item_blocks > 1:
         order = Window.partitionBy("user_idx").orderBy(F.col("score").desc(), F.col("item_idx").asc())
-        winners = winners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.col("_want"))
-    return winners.drop("_want")
+        winners = winners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return winners
 
 
 def nest(flat: DataFrame) -> DataFrame:
@@ -261,17 +321,9 @@ def rated_pairs(encoded: DataFrame) -> DataFrame:
 def recommend_unrated(
     user_factors: DataFrame, item_factors: DataFrame, rated: DataFrame, k: int = 3, **blocks: int
 ) -> DataFrame:
-    """Top-k items each user has not rated, exact.
-
-    Each user's list is widened by the number of distinct items that user rated, so after
-    removing rated items at least k candidates remain whenever k unrated items exist. A
-    heavy rater widens only their own list, by at most their own rating count.
-    """
-    pairs = rated_pairs(rated)
-    seen = pairs.groupBy("user_idx").agg(F.count(F.lit(1)).cast("int").alias("_seen"))
-    users = user_factors.join(seen, "user_idx", "left")
-    candidates = top_k_items(users, item_factors, k, extra="_seen", **blocks)
-    return rank_per_user(exclude_rated(candidates.drop("rank"), pairs), k)
+    """Top-k items each user has not rated, exact, ranked 1..k (fewer only when fewer
+    unrated items exist). Rated pairs are masked inside the scorer."""
+    return top_k_items(user_factors, item_factors, k, rated=rated_pairs(rated), **blocks)
 
 
 def coverage(flat: DataFrame, item_factors: DataFrame) -> DataFrame:

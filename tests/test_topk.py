@@ -81,3 +81,18 @@ def test_unrated_refill_matches_brute_force(spark, blocks):
         rows = sorted(by_user.get(u, []))
         assert [(i, s) for _, i, s in rows] == expected
         assert [r[0] for r in rows] == list(range(1, len(expected) + 1))
+
+
+def test_long_lists_match_brute_force(spark):
+    users, items, uf, itf = _factors(spark)
+    rng = np.random.default_rng(9)
+    rated = {(u * 3, 1000 - j) for u in range(len(users)) for j in range(len(items)) if rng.random() < 0.5}
+    rated_df = spark.createDataFrame(sorted(rated), "user_idx int, item_idx int")
+    got = recommend_unrated(uf, itf, rated_df, 20, item_block=16).collect()
+    want = _brute(users, items, 20, frozenset(rated))
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_idx, []).append((r.rank, r.item_idx, r.score))
+    for u, expected in want.items():
+        rows = sorted(by_user.get(u, []))
+        assert [(i, s) for _, i, s in rows] == expected

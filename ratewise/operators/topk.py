@@ -328,13 +328,12 @@ def recommend_unrated(
 
 def coverage(flat: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Share of the modelled items that appear in at least one user's list."""
-    rec = flat.agg(
+    n_items_model = item_factors.count()
+    return flat.agg(
         F.count_distinct("user_idx").alias("n_users"), F.count_distinct("item_idx").alias("n_items_recommended")
-    )
-    model = item_factors.agg(F.count(F.lit(1)).alias("n_items_model"))
-    return rec.join(model, how="inner").select(
+    ).select(
         "n_users",
         "n_items_recommended",
-        "n_items_model",
-        (F.col("n_items_recommended") / F.col("n_items_model")).alias("coverage"),
+        F.lit(n_items_model).cast("long").alias("n_items_model"),
+        (F.col("n_items_recommended") / F.lit(n_items_model)).alias("coverage"),
     )

@@ -219,6 +219,14 @@ def star_ratings_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: s
     return read_csv_header(spark, out, STAR_RATINGS)
 
 
+def star_ratings_csv_inferred(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write star ratings as CSV with a header and read them back inferring the column types
+    from the text (an extra pass over the file); whole numbers come back as integers."""
+    out = out_dir or job_dir(spark, "star_ratings_csv_inferred")
+    write_csv(read_table(spark, tables_dir, "star_ratings"), out, header=True)
+    return read_csv_header(spark, out)
+
+
 def raw_ratings_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or job_dir(spark, "raw_ratings_csv")
     write_csv(inputs.raw(spark, tables_dir), out, header=False)

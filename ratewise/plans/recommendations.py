@@ -175,6 +175,13 @@ def align_actual_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.align_actual_predicted(inputs.test_rows(spark, tables_dir), users, items)
 
 
+def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``n_scored, rmse`` of the saved model over the scorable test rows (NULL over none)."""
+    users, items = inputs.saved_model(spark, tables_dir)
+    scored = scoring.score_pairs(inputs.test_rows(spark, tables_dir), users, items)
+    return scoring.error_metrics(scored).select(F.col("n").alias("n_scored"), "rmse")
+
+
 def mse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = align_actual_predicted(spark, tables_dir)
     return scoring.error_metrics(aligned, "actual", "predicted").select(

@@ -76,3 +76,33 @@ def test_score_boundary_and_tie_order(spark):
     assert [r.item_idx for r in positive_scores(recs).where("user_idx = 1").collect()] == [3]
     ranked = {(r.user_idx, r.item_idx): r.rank for r in rank_per_user(recs, 3).collect()}
     assert ranked[(2, 2)] == 1 and ranked[(2, 7)] == 2
+
+
+def test_merging_updates_is_order_free_and_idempotent(spark):
+    from datetime import datetime
+
+    from ratewise.operators.updates import base_ratings, merge_current
+
+    raw = spark.createDataFrame(
+        [("u", "a", "3"), ("u", "a", "4"), ("v", "b", "5"), ("w", "c", "x")], "user_id string, asin string, rating string"
+    )
+    schema = "update_id long, user_id string, asin string, rating int, rated_at timestamp, received_at timestamp, source string"
+    t = datetime(2024, 5, 1)
+    later = datetime(2024, 5, 2)
+    batch1 = spark.createDataFrame([(1, "u", "a", 1, later, later, "web"), (2, "w", "c", 2, t, t, "ios")], schema)
+    # An older update arriving late must not override the newer one; equal rated_at ties
+    # go to the later arrival, then the larger update id.
+    batch2 = spark.createDataFrame(
+        [(3, "u", "a", 5, t, later, "web"), (4, "w", "c", 4, t, later, "web"), (5, "w", "c", 3, t, later, "web")], schema
+    )
+    base = base_ratings(raw)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    one = merge_current(merge_current(base, batch1), batch2)
+    other = merge_current(merge_current(base, batch2), batch1)
+    twice = merge_current(merge_current(one, batch2), batch1)
+    assert rows(one) == rows(other) == rows(twice)
+    got = {(r.user_id, r.asin): (r.rating, r.update_id) for r in one.collect()}
+    assert got == {("u", "a"): (1.0, 1), ("v", "b"): (5.0, None), ("w", "c"): (3.0, 5)}

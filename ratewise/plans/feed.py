@@ -21,10 +21,12 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records failing validation, once per update id, with the first rule broken."""
     return updates.quarantined_updates(_feed(spark, tables_dir))
 
 
 def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: records, late and early arrivals and the largest delay."""
     return updates.late_arrivals(_feed(spark, tables_dir))
 
 
@@ -42,6 +44,7 @@ def upsert_current_ratings(spark: SparkSession, tables_dir: str, table_dir: str
 
 
 def ratings_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Current ratings as they stood when only updates received before `as_of` existed."""
     current = updates.current_ratings(inputs.raw(spark, tables_dir), _feed(spark, tables_dir), received_before=as_of)
     return current.select(*updates.CURRENT_COLUMNS)
 
@@ -59,18 +62,21 @@ def stream_ingest_updates(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def stream_item_rating_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the running per-product statistics stream over the whole feed; return its totals."""
     table, checkpoint = _stream_dirs(spark, "item_rating_stats", out_dir)
     streams.maintain_item_stats(streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint)
     return streams.item_stats(streams.read_totals(spark, table, streams.ITEM_TOTALS))
 
 
 def daily_update_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the daily counts stream (late records update their own day); return its totals."""
     table, checkpoint = _stream_dirs(spark, "daily_update_counts", out_dir)
     streams.count_daily_updates(streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint)
     return streams.daily_counts(streams.read_totals(spark, table, streams.DAILY_TOTALS))
 
 
 def daily_counts_with_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the watermarked daily counts stream; return the days it has finalised."""
     table, checkpoint = _stream_dirs(spark, "daily_counts_watermarked", out_dir)
     streams.count_daily_updates_with_watermark(
         streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint

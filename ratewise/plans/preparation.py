@@ -19,7 +19,7 @@ RAW_COLUMNS = ["user_id", "asin", "rating"]
 
 def build_user_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the distinct reviewer ids 0..n-1 in binary order and persist the dictionary."""
-    table = f"{out_dir or job_dir(spark, 'user_dictionary')}"
+    table = out_dir or job_dir(spark, "user_dictionary")
     publish_snapshot(dictionary.build_dictionary(inputs.raw(spark, tables_dir), "user_id", "user_idx"), table)
     return read_snapshot(spark, table)
 
@@ -27,53 +27,54 @@ def build_user_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | N
 def build_item_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the distinct product codes 0..n-1 in binary order; a new snapshot replaces
     the previous dictionary."""
-    table = f"{out_dir or job_dir(spark, 'item_dictionary')}"
+    table = out_dir or job_dir(spark, "item_dictionary")
     publish_snapshot(dictionary.build_dictionary(inputs.raw(spark, tables_dir), "asin", "item_idx"), table)
     return read_snapshot(spark, table)
 
 
-def _extend(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str, key: str, index: str) -> DataFrame:
-    table = out_dir or job_dir(spark, name)
-    stored_name = "user_index_map" if key == "user_id" else "asin_index_map"
-    # The stored dictionary is the table's current snapshot, or the given map on first use.
-    stored = read_snapshot(spark, table, schema=None) if _has_snapshot(spark, table) else read_table(
-        spark, tables_dir, stored_name
-    )
+def _extend(spark: SparkSession, tables_dir: str, table: str, stored_name: str, key: str, index: str) -> DataFrame:
+    """Extend the dictionary kept as snapshot table `table` (on first use, the stored map
+    `stored_name`) with ids of the raw ratings and the feed, publishing a new version."""
+    if current_version(spark, table) is not None:
+        stored = read_snapshot(spark, table)
+    else:
+        stored = read_table(spark, tables_dir, stored_name)
     sources = [inputs.raw(spark, tables_dir), read_table(spark, tables_dir, "rating_updates")]
-    extended = dictionary.extend_dictionary(stored, sources, key, index)
-    publish_snapshot(extended, table)
+    publish_snapshot(dictionary.extend_dictionary(stored, sources, key, index), table)
     return read_snapshot(spark, table)
 
 
-def _has_snapshot(spark: SparkSession, table: str) -> bool:
-    return current_version(spark, table) is not None
-
-
 def extend_user_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give reviewers seen for the first time new indexes above the stored maximum."""
-    return _extend(spark, tables_dir, out_dir, "user_dictionary_extended", "user_id", "user_index")
+    table = out_dir or job_dir(spark, "user_dictionary_extended")
+    return _extend(spark, tables_dir, table, "user_index_map", "user_id", "user_index")
 
 
 def extend_item_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give product codes seen for the first time new indexes above the stored maximum."""
-    return _extend(spark, tables_dir, out_dir, "item_dictionary_extended", "asin", "item_index")
+    table = out_dir or job_dir(spark, "item_dictionary_extended")
+    return _extend(spark, tables_dir, table, "asin_index_map", "asin", "item_index")
 
 
 def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL reviewer ids of the raw ratings, compared exactly."""
     return dictionary.distinct_ids(inputs.raw(spark, tables_dir), "user_id")
 
 
 def distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL product codes of the raw ratings, compared exactly."""
     return dictionary.distinct_ids(inputs.raw(spark, tables_dir), "asin")
 
 
 def dictionary_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the stored dictionaries that would break encoding or training."""
     users = quality.dictionary_problems(read_table(spark, tables_dir, "user_index_map"), "user", "user_id", "user_index")
     items = quality.dictionary_problems(read_table(spark, tables_dir, "asin_index_map"), "item", "asin", "item_index")
     return users.unionByName(items)
 
 
 def unmapped_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per reviewer id or product code missing from the stored dictionaries."""
     return quality.unmapped_ids(
         inputs.raw(spark, tables_dir),
         read_table(spark, tables_dir, "user_index_map"),
@@ -85,18 +86,22 @@ def unmapped_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_ids_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ratings with ids replaced by stored indexes; rows with an unmapped id dropped."""
     return inputs.encoded(spark, tables_dir, "inner")
 
 
 def encode_ids_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw rating with stored indexes, NULL where an id is unmapped."""
     return inputs.encoded(spark, tables_dir, "left")
 
 
 def cast_rating_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer-keyed star ratings as INT indexes and a DOUBLE rating, no range check."""
     return encode.to_triples(read_table(spark, tables_dir, "star_ratings"))
 
 
 def collapse_pair_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One training row per (customer, product) with its highest non-NULL rating."""
     return encode.collapse_pairs(encode.to_triples(read_table(spark, tables_dir, "star_ratings")))
 
 
@@ -112,6 +117,7 @@ def ingest_raw_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def quarantine_raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows failing validation, each with the first rule it breaks."""
     return quality.split_raw_ratings(inputs.raw(spark, tables_dir))[1]
 
 
@@ -129,50 +135,62 @@ def ingest_star_ratings(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def item_avg_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean parsed rating per product code; unparsable ratings are ignored."""
     return profiles.item_avg_rating(inputs.raw(spark, tables_dir))
 
 
 def count_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of raw rating rows before any cleaning."""
     return profiles.count_rows(inputs.raw(spark, tables_dir))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per parsed rating value, unparsable ratings in the NULL row."""
     return profiles.rating_histogram(inputs.raw(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: rows, distinct products, valid ratings and their mean."""
     return profiles.user_activity(inputs.raw(spark, tables_dir))
 
 
 def item_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: rows, distinct raters, valid ratings, their mean, minimum and maximum."""
     return profiles.item_rating_summary(inputs.raw(spark, tables_dir))
 
 
 def conflicting_pair_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(reviewer, product) pairs rated with at least two different valid values."""
     return profiles.conflicting_pairs(inputs.raw(spark, tables_dir))
 
 
 def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows occurring more than once, with their number of copies."""
     return profiles.duplicate_rows(inputs.raw(spark, tables_dir))
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per product code the catalogue does not know."""
     return profiles.orphan_ratings(inputs.raw(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
 def top_items_by_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most valid ratings, ranked."""
     return profiles.top_items(inputs.raw(spark, tables_dir), 10)
 
 
 def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings, rated products and mean rating per catalogue department."""
     return profiles.category_summary(inputs.raw(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
 def approx_item_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raters per product: exact for small products, a sketch for big ones."""
     return profiles.approx_item_raters(inputs.raw(spark, tables_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of valid ratings per product, bounded rank error."""
     return profiles.approx_rating_quantiles(inputs.raw(spark, tables_dir))
 
 
@@ -180,24 +198,29 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable encoded rows labelled train/test by the seeded pair hash, 80/20."""
     return inputs.labelled(spark, tables_dir, 80)
 
 
 def except_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct usable encoded rows that do not occur among the training rows."""
     rows = inputs.usable(spark, tables_dir)
     train, _ = splitting.hash_split(rows, 80)
     return splitting.except_holdout(rows, train)
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable encoded rows labelled train/test by a seeded uniform draw, 80/20."""
     return splitting.label_random_split(inputs.usable(spark, tables_dir), 0.8, 42)
 
 
 def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded Bernoulli sample of about 80% of the raw rows."""
     return splitting.bernoulli_sample(inputs.raw(spark, tables_dir), 0.8, 42)
 
 
 def limit_subset(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """The first n raw rows in binary order of user_id, asin, rating (NULLs first)."""
     return splitting.ordered_subset(inputs.raw(spark, tables_dir), n, RAW_COLUMNS)
 
 
@@ -214,6 +237,7 @@ def export_rating_subset(spark: SparkSession, tables_dir: str, n: int = 3000, ou
 
 
 def star_ratings_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write star ratings as CSV with a header and read them back with declared types."""
     out = out_dir or job_dir(spark, "star_ratings_csv")
     write_csv(read_table(spark, tables_dir, "star_ratings"), out, header=True)
     return read_csv_header(spark, out, STAR_RATINGS)
@@ -228,6 +252,7 @@ def star_ratings_csv_inferred(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def raw_ratings_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write raw triples as headerless CSV and read them back as strings named by position."""
     out = out_dir or job_dir(spark, "raw_ratings_csv")
     write_csv(inputs.raw(spark, tables_dir), out, header=False)
     return read_headerless(spark, out, RAW_COLUMNS)

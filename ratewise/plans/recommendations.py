@@ -16,6 +16,7 @@ TOP_K = 3
 
 
 def _top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact top-3 rows per user of the saved model, with rank."""
     users, items = inputs.saved_model(spark, tables_dir)
     return topk.top_k_items(users, items, TOP_K)
 
@@ -26,6 +27,7 @@ def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-3 rows scoring above zero, filtered after the cut."""
     return topk.positive_scores(_flat(spark, tables_dir))
 
 
@@ -35,18 +37,23 @@ def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's three best items, rated or not, as a nested list best first."""
     return topk.nest(_top(spark, tables_dir))
 
 
 def flatten_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested top-3 lists unnested to one row per (user, item, score)."""
     return topk.flatten(recommend_top_k(spark, tables_dir))
 
 
 def filter_positive_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-3 rows whose score is strictly above zero; lists are not refilled."""
     return _positive(spark, tables_dir)
 
 
 def _with_names(spark: SparkSession, tables_dir: str, recs: DataFrame) -> DataFrame:
+    """Add the product code (by index) and the catalogue name (by exact code), keeping
+    recommendations of unknown products."""
     codes = read_table(spark, tables_dir, "asin_index_map").select(
         F.col("item_index").cast("int").alias("item_idx"), "asin"
     )
@@ -57,19 +64,23 @@ def _with_names(spark: SparkSession, tables_dir: str, recs: DataFrame) -> DataFr
 
 
 def join_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive top-3 rows with product code and display name."""
     named = _with_names(spark, tables_dir, _positive(spark, tables_dir))
     return named.select("user_idx", "item_idx", "score", "asin", "product_name")
 
 
 def exclude_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-3 rows minus the pairs the user rated; lists may come out short."""
     return topk.exclude_rated(_flat(spark, tables_dir), _rated(spark, tables_dir))
 
 
 def rank_top_n_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The remaining top-3 rows ranked per user by score, ties by smaller item."""
     return topk.rank_per_user(exclude_rated_items(spark, tables_dir), TOP_K)
 
 
 def recommend_unseen_refill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's three best items among those they have not rated, ranked."""
     users, items = inputs.saved_model(spark, tables_dir)
     return topk.recommend_unrated(users, items, _rated(spark, tables_dir), TOP_K)
 
@@ -92,6 +103,7 @@ def export_recommendations_csv(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the modelled catalogue appears in anyone's top-3 list."""
     _, items = inputs.saved_model(spark, tables_dir)
     return topk.coverage(_flat(spark, tables_dir), items)
 
@@ -155,6 +167,7 @@ def refresh_recs_for_updated_users(
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scorable test rows with the saved model's prediction; cold rows dropped."""
     users, items = inputs.saved_model(spark, tables_dir)
     return scoring.score_pairs(inputs.test_rows(spark, tables_dir), users, items).select(
         "user_idx", "item_idx", "rating", "prediction"
@@ -162,6 +175,7 @@ def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct (user, item) pairs named in the feed, scored once each."""
     users, items = inputs.saved_model(spark, tables_dir)
     feed = read_table(spark, tables_dir, "rating_updates").select("user_id", "asin", F.lit(None).cast("string").alias("rating"))
     pairs = encode_ids(
@@ -171,6 +185,7 @@ def predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def align_actual_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scorable test row with its actual rating and the prediction."""
     users, items = inputs.saved_model(spark, tables_dir)
     return scoring.align_actual_predicted(inputs.test_rows(spark, tables_dir), users, items)
 
@@ -183,6 +198,7 @@ def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared error and its root over the scorable test rows."""
     aligned = align_actual_predicted(spark, tables_dir)
     return scoring.error_metrics(aligned, "actual", "predicted").select(
         F.col("n").alias("n_pairs"), "mse", "rmse"
@@ -190,19 +206,23 @@ def mse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE on scorable test rows, or on training rows when no test row scores."""
     users, items = inputs.saved_model(spark, tables_dir)
     return scoring.evaluate_with_fallback(inputs.labelled(spark, tables_dir), users, items)
 
 
 def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows the model cannot score, by missing side: user, item or both."""
     users, items = inputs.saved_model(spark, tables_dir)
     return scoring.cold_start_counts(inputs.test_rows(spark, tables_dir), users, items)
 
 
 def per_user_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE and scored rows per user."""
     users, items = inputs.saved_model(spark, tables_dir)
     return scoring.per_user_error(inputs.test_rows(spark, tables_dir), users, items)
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of predicting the training mean for every test rating."""
     return scoring.mean_baseline(inputs.labelled(spark, tables_dir))

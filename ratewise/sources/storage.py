@@ -50,7 +50,8 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/ratewise/{job}/{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop path, its file system) for `path`, so any storage Spark can use works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,7 +60,7 @@ def _fs(spark: SparkSession, path: str):
 def current_version(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> str | None:
     """Path of the newest committed version of a snapshot table, or None. A version is
     committed once `marker` (relative to the version folder) exists."""
-    hpath, fs = _fs(spark, table_dir)
+    hpath, fs = filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return None
     committed = []

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.operators.updates import update_rejection_reason, utc_day
-from ratewise.sources.storage import _fs
+from ratewise.sources.storage import filesystem
 from ratewise.sources.tables import RATING_UPDATES
 
 FEED_COLUMNS = ["update_id", "user_id", "asin", "rating", "rated_at", "received_at", "source"]
@@ -43,7 +43,7 @@ def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger:
     reader = spark.readStream.schema(RATING_UPDATES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    hpath, fs = _fs(spark, feed_path)
+    hpath, fs = filesystem(spark, feed_path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         return reader.parquet(hpath.getParent().toString())
@@ -96,7 +96,7 @@ def ingest_feed(
 def read_ingested(spark: SparkSession, table_dir: str, part: str = "clean") -> DataFrame:
     """Rows appended so far by `ingest_feed` (``part`` 'clean' or 'quarantine')."""
     path = f"{table_dir}/{part}"
-    hpath, fs = _fs(spark, path)
+    hpath, fs = filesystem(spark, path)
     columns = FEED_COLUMNS if part == "clean" else FEED_COLUMNS + ["reason"]
     if not fs.exists(hpath):
         schema = RATING_UPDATES if part == "clean" else RATING_UPDATES.add("reason", "string")
@@ -109,7 +109,7 @@ def read_ingested(spark: SparkSession, table_dir: str, part: str = "clean") -> D
 
 
 def _committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    hpath, fs = _fs(spark, table_dir)
+    hpath, fs = filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return []
     out = []

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.sources.storage import checkpoint_root
@@ -64,12 +66,21 @@ def with_global_position(
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column], small_limit: int = 100_000) -> DataFrame:
-    """The first `n` rows of `df` in `order`.
+    """The first `n` rows of `df` in `order` (rows equal in every ordering key are
+    interchangeable).
 
-    Up to `small_limit` rows Spark's top-k (``TakeOrderedAndProject``) keeps a bounded heap
-    per partition; beyond it the positions above are used so no task holds `n` rows.
+    Up to `small_limit` rows: every input partition keeps its own best n, those are merged
+    in about sqrt(partitions) groups in parallel, and only groups x n rows reach the final
+    top-n task -- rather than n rows from every one of possibly hundreds of thousands of
+    partitions. Beyond `small_limit` the global positions above are used, so no task holds
+    n rows.
     """
-    if n <= small_limit:
-        return df.orderBy(*order).limit(n)
-    positioned = with_global_position(df, order, "_position")
-    return positioned.where(F.col("_position") < n).drop("_position")
+    if n > small_limit:
+        positioned = with_global_position(df, order, "_position")
+        return positioned.where(F.col("_position") < n).drop("_position")
+    groups = max(1, math.isqrt(df.rdd.getNumPartitions()))
+    # Grouping by input partition lets Spark cut each partition to its best n before the
+    # shuffle (partial window group limit).
+    best = Window.partitionBy(F.pmod(F.spark_partition_id(), F.lit(groups))).orderBy(*order)
+    candidates = df.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= n).drop("_rank")
+    return candidates.orderBy(*order).limit(n)

@@ -66,3 +66,17 @@ def test_positions_beyond_limit_raise(spark):
     df = spark.createDataFrame([(i,) for i in range(10)], "v int")
     with pytest.raises(ValueError):
         with_global_position(df, [F.col("v")], "pos", start=5, max_position=10)
+
+
+def test_first_rows_small_path_across_partitions(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice(["b", "a", None, "c"]), rng.randint(0, 30)) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(37)
+    order = [F.col("k").asc_nulls_first(), F.col("v").asc()]
+
+    def key(r):
+        return ((r[0] is not None, r[0] or ""), r[1])
+
+    for n in (1, 250, 6000):
+        got = first_rows(df, n, order).collect()
+        assert sorted(map(tuple, got), key=key) == sorted(rows, key=key)[:n]

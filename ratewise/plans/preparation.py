@@ -122,13 +122,11 @@ def quarantine_raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_star_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read star ratings with the declared schema; valid rows (rating 1..5) to one table,
-    rejected rows with a reason to a quarantine table."""
+    """Read star ratings with the declared schema and write them in one pass as valid rows
+    (rating 1..5) and quarantined rows with a reason; return the valid rows."""
     out = out_dir or job_dir(spark, "star_ratings_ingest")
-    valid, quarantine = quality.split_star_ratings(read_table(spark, tables_dir, "star_ratings"))
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.schema(STAR_RATINGS).parquet(f"{out}/valid")
+    quality.write_star_validated(read_table(spark, tables_dir, "star_ratings"), out)
+    return quality.read_star_validated(spark, out, "valid")
 
 
 # --- profiles -------------------------------------------------------------------------------

@@ -120,3 +120,21 @@ def test_watermarked_daily_counts_are_final_days_of_the_full_counts(spark, table
     for r in got:
         n, a = expected[(r.day, r.source)]
         assert r.n_updates == n and abs(r.avg_rating - a) < 1e-9
+
+
+def test_validation_keeps_every_row_somewhere(spark, tables_odd):
+    import tempfile
+
+    from ratewise.operators import quality
+
+    raw_out = tempfile.mkdtemp(prefix="ratewise-ingest-") + "/raw"
+    clean = preparation.ingest_raw_ratings(spark, tables_odd, out_dir=raw_out)
+    bad = quality.read_validated(spark, raw_out, "quarantine")
+    assert clean.count() + bad.count() == inputs.raw(spark, tables_odd).count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
+
+    star_out = tempfile.mkdtemp(prefix="ratewise-ingest-") + "/stars"
+    valid = preparation.ingest_star_ratings(spark, tables_odd, out_dir=star_out)
+    rejected = quality.read_star_validated(spark, star_out, "quarantine")
+    assert valid.count() + rejected.count() == read_table(spark, tables_odd, "star_ratings").count()
+    assert valid.where(~F.col("rating").between(1, 5)).count() == 0

@@ -47,3 +47,14 @@ def test_scan_reads_only_needed_columns(spark, tables_small):
 def test_components_job_has_no_python(spark, tables_small):
     plan = _plan(modeling.user_item_components(spark, tables_small))
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [preparation.user_activity, preparation.item_rating_summary, preparation.duplicate_rows_report, preparation.orphan_ratings],
+    ids=lambda j: j.__name__,
+)
+def test_aggregations_combine_before_the_shuffle(spark, tables_small, job):
+    plan = _plan(job(spark, tables_small))
+    assert "partial_" in plan or "HashAggregate(keys=" in plan
+    assert "SortAggregate" not in plan

@@ -56,5 +56,5 @@ def test_components_job_has_no_python(spark, tables_small):
 )
 def test_aggregations_combine_before_the_shuffle(spark, tables_small, job):
     plan = _plan(job(spark, tables_small))
-    assert "partial_" in plan or "HashAggregate(keys=" in plan
+    assert "partial_" in plan
     assert "SortAggregate" not in plan

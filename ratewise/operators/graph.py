@@ -22,22 +22,30 @@ from ratewise.sources.storage import checkpoint_root
 def user_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``user_idx, component`` for every user of `edges` (user_idx, item_idx)."""
     checkpoint_root(edges.sparkSession)
-    links = edges.select("user_idx", "item_idx").where(
-        F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull()
-    ).distinct().checkpoint(eager=True)
-    labels = links.select("user_idx").distinct().withColumn("label", F.col("user_idx")).checkpoint(eager=True)
+    links = (
+        edges.select("user_idx", "item_idx")
+        .where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull())
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    labels = links.select("user_idx").distinct().withColumn("label", F.col("user_idx"))
     for _ in range(max_rounds):
         item_label = links.join(labels, "user_idx").groupBy("item_idx").agg(F.min("label").alias("label"))
         user_label = links.join(item_label, "item_idx").groupBy("user_idx").agg(F.min("label").alias("label"))
         parent = user_label.select(F.col("user_idx").alias("label"), F.col("label").alias("_grand"))
         jumped = user_label.join(parent, "label", "left").select(
             "user_idx", F.least("label", F.coalesce("_grand", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "user_idx").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        )
+        # The round's labels are written with a flag saying whether each one moved, so the
+        # convergence test reads the checkpoint instead of recomputing the round.
+        flagged = (
+            jumped.join(labels.withColumnRenamed("label", "_old"), "user_idx")
+            .withColumn("_moved", F.col("label") != F.col("_old"))
+            .drop("_old")
+            .checkpoint(eager=True)
+        )
+        labels = flagged.select("user_idx", "label")
+        if flagged.where(F.col("_moved")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

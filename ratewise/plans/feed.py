@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import updates
 from ratewise.plans import inputs
-from ratewise.sources.storage import job_dir, publish_snapshot, read_snapshot
+from ratewise.sources.storage import job_dir
 from ratewise.sources.tables import read_table, table_path
 from ratewise.streaming import feed as streams
 
@@ -30,17 +30,16 @@ def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updates.late_arrivals(_feed(spark, tables_dir))
 
 
-def upsert_current_ratings(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge valid feed updates into the current ratings table (a new snapshot version);
-    the merge is idempotent, so re-applying a batch after a stop changes nothing."""
-    table = table_dir or job_dir(spark, "current_ratings")
-    schema = "user_id string, asin string, rating double, rated_at timestamp, received_at timestamp, update_id long"
-    existing = read_snapshot(spark, table, schema=schema)
-    raw = inputs.raw(spark, tables_dir)
-    base = updates.base_ratings(raw).unionByName(existing)
-    merged = updates.merge_current(base, updates.valid_updates(_feed(spark, tables_dir)))
-    publish_snapshot(merged, table)
-    return read_snapshot(spark, table).select(*updates.CURRENT_COLUMNS)
+def upsert_current_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the current ratings table: valid updates are merged per
+    (reviewer, product) so each pair holds its latest rating. Progress is checkpointed, so a
+    stopped run resumes after the last applied batch; re-applying a batch changes nothing.
+    Returns the current table after the whole feed."""
+    table, checkpoint = _stream_dirs(spark, "current_ratings", out_dir)
+    base = updates.base_ratings(inputs.raw(spark, tables_dir))
+    feed_stream = streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates"))
+    streams.maintain_current_ratings(feed_stream, base, table, checkpoint)
+    return streams.read_current(spark, table, base).select(*updates.CURRENT_COLUMNS)
 
 
 def ratings_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:

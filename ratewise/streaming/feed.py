@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratewise.operators.updates import update_rejection_reason, utc_day
+from ratewise.operators.updates import merge_current, update_rejection_reason, utc_day
 from ratewise.sources.storage import filesystem
 from ratewise.sources.tables import RATING_UPDATES
 
@@ -150,6 +150,49 @@ def _merge_totals(
     return write_batch
 
 
+CURRENT_SCHEMA = (
+    "user_id string, asin string, rating double, rated_at timestamp, received_at timestamp, update_id long"
+)
+
+
+def maintain_current_ratings(
+    stream: DataFrame,
+    base: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    tolerance: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Merge valid feed updates into the current ratings, one table version per batch.
+
+    `base` (``CURRENT_SCHEMA`` rows, usually the raw ratings' base values) seeds the table
+    when no version exists. Batch n merges its updates into the newest version older than n
+    and writes version n, so a batch replayed after a stop rewrites its own version and the
+    checkpoint resumes after the last applied batch. Each version is a full copy of the
+    current table.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [b for b in _committed_batches(spark, table_dir) if b < batch_id]
+        if earlier:
+            previous = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir}/{_BATCH_PREFIX}{earlier[-1]:012d}")
+        else:
+            previous = base
+        merged = merge_current(previous, batch)
+        merged.write.mode("overwrite").parquet(f"{table_dir}/{_BATCH_PREFIX}{batch_id:012d}")
+
+    source = _valid(_deduplicated(stream, tolerance))
+    return _run(source.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
+
+
+def read_current(spark: SparkSession, table_dir: str, base: DataFrame) -> DataFrame:
+    """The newest version written by `maintain_current_ratings`, or `base` before any."""
+    if not _committed_batches(spark, table_dir):
+        return base
+    return read_totals(spark, table_dir, CURRENT_SCHEMA)
+
+
 def _valid(stream: DataFrame) -> DataFrame:
     return stream.where(update_rejection_reason().isNull())
 

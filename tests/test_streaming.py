@@ -127,3 +127,20 @@ def test_replayed_batch_is_not_counted_twice(spark):
     writer(batch, 1)
     row = streams.read_totals(spark, table, streams.ITEM_TOTALS).first()
     assert (row.n_updates, row.rating_sum) == (4, 12)
+
+
+def test_current_ratings_resume_to_the_batch_merge(spark, feed_files, tables_odd):
+    from ratewise.operators.updates import CURRENT_COLUMNS, base_ratings, current_ratings
+    from ratewise.plans import inputs
+
+    raw = inputs.raw(spark, tables_odd)
+    base = base_ratings(raw)
+
+    def job(stream, table, checkpoint):
+        return streams.maintain_current_ratings(stream, base, table, checkpoint)
+
+    a, b = _run_twice(spark, feed_files, job)
+    want = [tuple(r) for r in current_ratings(raw, read_table(spark, tables_odd, "rating_updates")).select(*CURRENT_COLUMNS).collect()]
+    for table in (a, b):
+        got = streams.read_current(spark, table, base).select(*CURRENT_COLUMNS)
+        assert_same_rows([tuple(r) for r in got.collect()], want)

@@ -23,31 +23,43 @@ def _band(count: F.Column) -> F.Column:
     return expr
 
 
-def holdout_error_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout RMSE of the saved model per band of the user's training-row count.
-
-    ``band, n_users, n_scored, rmse``: scorable test rows (both ids have factors) grouped by
-    how many training rows their user has, to show whether sparse users drive the error.
-    """
+def _error_by_band(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+    """Holdout RMSE of the saved model per band of the training-row count of `key`."""
     users, items = inputs.saved_model(spark, tables_dir)
     rows = inputs.labelled(spark, tables_dir)
-    train_counts = rows.where(F.col("split") == "train").groupBy("user_idx").agg(
-        F.count(F.lit(1)).alias("_n_train")
-    )
+    train_counts = rows.where(F.col("split") == "train").groupBy(key).agg(F.count(F.lit(1)).alias("_n_train"))
     test = rows.where(F.col("split") == "test").drop("split")
-    scored = scoring.score_pairs(test, users, items).join(train_counts, "user_idx", "left")
+    scored = scoring.score_pairs(test, users, items).join(train_counts, key, "left")
     sq = F.pow(F.col("rating") - F.col("prediction"), 2)
     return (
         scored.withColumn("band", _band(F.coalesce("_n_train", F.lit(0))))
         .groupBy("band")
         .agg(
-            F.count_distinct("user_idx").alias("n_users"),
+            F.count_distinct(key).alias("n_users" if key == "user_idx" else "n_items"),
             F.count(F.lit(1)).alias("n_scored"),
             F.sqrt(F.avg(sq)).alias("rmse"),
         )
     )
 
 
+def holdout_error_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE of the saved model per band of the user's training-row count.
+
+    ``band, n_users, n_scored, rmse``: scorable test rows (both ids have factors) grouped by
+    how many training rows their user has, to show whether sparse users drive the error.
+    """
+    return _error_by_band(spark, tables_dir, "user_idx")
+
+
+def holdout_error_by_item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE of the saved model per band of the product's training-row count.
+
+    ``band, n_items, n_scored, rmse``: the item-side twin of the activity breakdown, to show
+    whether rarely rated products drive the error.
+    """
+    return _error_by_band(spark, tables_dir, "item_idx")
+
+
 def item_cold_start_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with valid ratings and a dictionary index but no factor vector.
 

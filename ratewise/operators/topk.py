@@ -40,6 +40,9 @@ _CELLS_PER_CHUNK = 1 << 22
 # Lists up to this length are found by repeated argmax rather than argpartition.
 _ARGMAX_ROUNDS = 16
 
+# Up to this many block pairs each gets a partition key of its own (see _partition_keys).
+_KEYED_BLOCKS = 4096
+
 # Smallest user block worth a matrix product of its own.
 _MIN_USER_BLOCK = 256
 
@@ -226,7 +229,9 @@ def top_k_items(
         return F.pmod(F.xxhash64(F.col(c).cast("int")), F.lit(item_blocks))
 
     every_item_block = F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<bigint>"))
-    keys = F.array(*[F.lit(v) for v in _partition_keys(spark, tasks)])
+    # With few block pairs a hash collision idles a core, so each pair gets a key of its own
+    # partition; with many, collisions even out and the block number itself is the key.
+    keys = F.array(*[F.lit(v) for v in _partition_keys(spark, tasks)]) if tasks <= _KEYED_BLOCKS else None
     left = user_factors.select(
         F.col("user_idx").cast("int").alias("user_idx"),
         "features",
@@ -258,7 +263,8 @@ def top_k_items(
     # compute bound; adaptive execution must not merge blocks into fewer tasks by byte size.
     def keyed(df: DataFrame) -> DataFrame:
         block = (F.col("_ub") * F.lit(item_blocks) + F.col("_ib")).cast("int")
-        return df.withColumn("_key", keys[block]).drop("_ub", "_ib").repartition(tasks, "_key")
+        key = block if keys is None else keys[block]
+        return df.withColumn("_key", key).drop("_ub", "_ib").repartition(tasks, "_key")
 
     winners = (
         keyed(left)

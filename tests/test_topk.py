@@ -96,3 +96,16 @@ def test_long_lists_match_brute_force(spark):
     for u, expected in want.items():
         rows = sorted(by_user.get(u, []))
         assert [(i, s) for _, i, s in rows] == expected
+
+
+def test_many_block_pairs_use_plain_hashing(spark, monkeypatch):
+    import ratewise.operators.topk as topk_module
+
+    monkeypatch.setattr(topk_module, "_KEYED_BLOCKS", 1)
+    users, items, uf, itf = _factors(spark)
+    got = top_k_items(uf, itf, 3, user_block=7, item_block=8).collect()
+    want = _brute(users, items, 3)
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_idx, []).append((r.rank, r.item_idx, r.score))
+    assert {u: [(i, s) for _, i, s in sorted(v)] for u, v in by_user.items()} == want

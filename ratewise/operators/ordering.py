@@ -22,6 +22,9 @@ from ratewise.sources.storage import checkpoint_root
 
 _LOCAL_BITS = 33
 
+# Up to this many partitions the offsets are inlined into the plan as one array literal.
+_LITERAL_OFFSETS = 4096
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -61,8 +64,17 @@ def with_global_position(
         raise ValueError(f"{running - start} rows do not fit positions up to {max_position}")
     if not offsets:
         return tagged.drop("_tag").withColumn(position_col, F.lit(None).cast("long"))
-    offset = F.array(*[F.lit(o).cast("long") for o in offsets])[part.cast("int")]
-    return tagged.withColumn(position_col, offset + local).drop("_tag")
+    if len(offsets) <= _LITERAL_OFFSETS:
+        offset = F.array(*[F.lit(o).cast("long") for o in offsets])[part.cast("int")]
+        return tagged.withColumn(position_col, offset + local).drop("_tag")
+    # Many partitions: the offsets become a table with one row per partition.
+    table = df.sparkSession.createDataFrame(list(enumerate(offsets)), "_part long, _offset long")
+    return (
+        tagged.withColumn("_part", part)
+        .join(F.broadcast(table), "_part")
+        .withColumn(position_col, F.col("_offset") + local)
+        .drop("_tag", "_part", "_offset")
+    )
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column], small_limit: int = 100_000) -> DataFrame:

@@ -80,3 +80,13 @@ def test_first_rows_small_path_across_partitions(spark):
     for n in (1, 250, 6000):
         got = first_rows(df, n, order).collect()
         assert sorted(map(tuple, got), key=key) == sorted(rows, key=key)[:n]
+
+
+def test_global_position_with_offsets_table(spark, monkeypatch):
+    import ratewise.operators.ordering as ordering
+
+    monkeypatch.setattr(ordering, "_LITERAL_OFFSETS", 2)
+    values = list(range(3000, 0, -1))
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(5)
+    rows = ordering.with_global_position(df, [F.col("v")], "pos", partitions=16).collect()
+    assert sorted((r.pos, r.v) for r in rows) == list(enumerate(sorted(values)))

@@ -1,9 +1,9 @@
 """Exact per-user top-k recommendation from factor tables.
 
 Scoring every user against every item is a dense matrix product, so it is done block by
-block: users are hashed into blocks of about `user_block` rows, and each user block meets
-the item vectors in one co-grouped task where NumPy multiplies the block matrices (Arrow
-moves the vectors; no Python runs per row). Each task keeps, per user, only the best
+block: users are hashed into blocks of at most about `user_block` rows, and each user
+block meets the item vectors in one co-grouped task where NumPy multiplies the block
+matrices (Arrow moves the vectors; no Python runs per row). Each task keeps, per user, only the best
 candidates, so the output is k rows per user rather than users x items. Items are split
 into blocks of at most `item_block` rows only when the catalogue is larger than that; then
 a per-user window merges the block winners.
@@ -201,11 +201,15 @@ def top_k_items(
     item_factors: DataFrame,
     k: int,
     rated: DataFrame | None = None,
-    user_block: int = 4096,
+    user_block: int = 1 << 16,
     item_block: int = 1 << 18,
 ) -> DataFrame:
     """``user_idx, item_idx, score, rank`` with the k best items per user.
 
+    Every item vector is copied once per user block, so user blocks are large (memory stays
+    bounded because scores are computed a chunk of users at a time); there are always at
+    least about two blocks per core.
+
     `user_factors` has user_idx, features; `item_factors` has item_idx, features. With
     `rated` (user_idx, item_idx pairs) those pairs are never recommended. Ranks run 1..m
     per user; m < k only when fewer eligible items exist.

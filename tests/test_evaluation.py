@@ -106,3 +106,27 @@ def test_merging_updates_is_order_free_and_idempotent(spark):
     assert rows(one) == rows(other) == rows(twice)
     got = {(r.user_id, r.asin): (r.rating, r.update_id) for r in one.collect()}
     assert got == {("u", "a"): (1.0, 1), ("v", "b"): (5.0, None), ("w", "c"): (3.0, 5)}
+
+
+def test_short_list_without_refill_and_full_list_with_it(spark):
+    from ratewise.operators.topk import exclude_rated, recommend_unrated, top_k_items
+
+    uf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], FACTORS)
+    itf = spark.createDataFrame([(i, [float(10 - i), float(i)]) for i in range(6)], ITEMS)
+    # User 1 rated exactly the three items it scores highest (0, 1, 2).
+    rated = spark.createDataFrame([(1, 0), (1, 1), (1, 2)], "user_idx int, item_idx int")
+    top = top_k_items(uf, itf, 3)
+    assert exclude_rated(top, rated).where("user_idx = 1").count() == 0
+    refilled = recommend_unrated(uf, itf, rated, 3).where("user_idx = 1").orderBy("rank").collect()
+    assert [(r.item_idx, r.rank) for r in refilled] == [(3, 1), (4, 2), (5, 3)]
+
+
+def test_dirty_ids_get_dense_indexes(spark):
+    from ratewise.operators.dictionary import build_dictionary
+
+    # Made-up rows: repeats, a missing user and a missing rating.
+    raw = spark.createDataFrame(
+        [("u1", "a"), ("u1", "a"), ("u2", "b"), ("u2", "a"), (None, "b"), ("u3", "z")], "user_id string, asin string"
+    )
+    users = {r.user_id: r.user_idx for r in build_dictionary(raw, "user_id", "user_idx").collect()}
+    assert users == {"u1": 0, "u2": 1, "u3": 2}

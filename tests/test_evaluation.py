@@ -83,6 +83,7 @@ def test_merging_updates_is_order_free_and_idempotent(spark):
 
     from ratewise.operators.updates import base_ratings, merge_current
 
+    # Made-up ratings and feed records covering late, tied and repeated updates.
     raw = spark.createDataFrame(
         [("u", "a", "3"), ("u", "a", "4"), ("v", "b", "5"), ("w", "c", "x")], "user_id string, asin string, rating string"
     )

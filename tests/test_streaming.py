@@ -103,6 +103,7 @@ def test_daily_counts_include_late_records(spark, feed_files, tables_odd):
 
 def test_replayed_batch_is_not_counted_twice(spark):
     table = tempfile.mkdtemp(prefix="ratewise-totals-")
+    # Two made-up feed records, applied as batch 0 and then twice as batch 1.
     schema = "update_id long, user_id string, asin string, rating int, rated_at timestamp, received_at timestamp, source string"
     batch = spark.createDataFrame(
         [(1, "u", "a", 4, None, None, "web"), (2, "v", "a", 2, None, None, "web")], schema

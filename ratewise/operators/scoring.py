@@ -55,23 +55,21 @@ def evaluate_with_fallback(
 ) -> DataFrame:
     """RMSE on scorable test rows, or on scorable training rows when no test row scores.
 
-    `labelled` has user_idx, item_idx, rating, split. Both sides are scored in one pass and
-    the fallback picks between two columns of one aggregate row, not a second job.
+    `labelled` has user_idx, item_idx, rating, split. The test rows are scored first; the
+    training rows (most of the data) are scored only when not one test row could be, so the
+    usual case joins just the test side with the factor tables. Returns one row
+    ``eval_set, n_scored, rmse``.
     """
-    scored = score_pairs(labelled, user_factors, item_factors)
-    sq = F.pow(F.col("rating") - F.col("prediction"), 2)
-    is_test = F.col("split") == "test"
-    sides = scored.agg(
-        F.count(F.when(is_test, 1)).alias("_n_test"),
-        F.avg(F.when(is_test, sq)).alias("_mse_test"),
-        F.count(F.when(~is_test, 1)).alias("_n_train"),
-        F.avg(F.when(~is_test, sq)).alias("_mse_train"),
-    )
-    use_test = F.col("_n_test") > 0
-    return sides.select(
-        F.when(use_test, "test").otherwise("train").alias("eval_set"),
-        F.when(use_test, F.col("_n_test")).otherwise(F.col("_n_train")).alias("n_scored"),
-        F.sqrt(F.when(use_test, F.col("_mse_test")).otherwise(F.col("_mse_train"))).alias("rmse"),
+
+    def side_metrics(side: str):
+        rows = labelled.where(F.col("split") == side).drop("split")
+        return error_metrics(score_pairs(rows, user_factors, item_factors)).first()
+
+    side, metrics = "test", side_metrics("test")
+    if metrics["n"] == 0:
+        side, metrics = "train", side_metrics("train")
+    return labelled.sparkSession.createDataFrame(
+        [(side, metrics["n"], metrics["rmse"])], "eval_set string, n_scored long, rmse double"
     )
 
 

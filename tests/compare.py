@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB results."""
+"""Test helpers: multiset comparison of Spark and DuckDB results, and a union-find oracle."""
 
 from __future__ import annotations
 
@@ -73,3 +73,23 @@ def assert_same_rows(spark_rows, duck_rows) -> None:
         f"{sum(a.values())} Spark rows vs {sum(b.values())} DuckDB rows;"
         f" only in Spark: {only_spark}; only in DuckDB: {only_duck}"
     )
+
+
+def union_find_components(edges):
+    """Smallest user of each user's connected component in a bipartite (user, item) graph."""
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, i in edges:
+        a, b = find(("u", u)), find(("i", i))
+        if a != b:
+            parent[a] = b
+    groups = {}
+    for u, _ in edges:
+        groups.setdefault(find(("u", u)), set()).add(u)
+    return {u: min(g) for g in groups.values() for u in g}

@@ -17,3 +17,7 @@ def test_cli_writes_a_report(spark, tables_small):
     out = tempfile.mkdtemp(prefix="ratewise-cli-") + "/activity"
     cli.main(["user_activity", "--tables", tables_small, "--out", out])
     assert spark.read.parquet(out).count() == cli.jobs()["user_activity"](spark, tables_small).count()
+
+
+def test_sizes_option_parses_configurations():
+    assert cli._sizes("1000:small,1000000:large") == [(1000, "small"), (1_000_000, "large")]

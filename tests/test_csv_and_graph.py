@@ -7,6 +7,7 @@ import tempfile
 from ratewise.operators.graph import user_components
 from ratewise.plans import inputs
 from ratewise.sources.csv import export_single_csv, read_csv_header, read_headerless, write_csv
+from tests.compare import union_find_components
 
 # Awkward made-up values: delimiters, quotes, tabs, line breaks, padding, leading zeros.
 AWKWARD = [
@@ -43,30 +44,11 @@ def test_single_file_export_with_header(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
-def _union_find(edges):
-    parent = {}
-
-    def find(x):
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for u, i in edges:
-        a, b = find(("u", u)), find(("i", i))
-        if a != b:
-            parent[a] = b
-    groups = {}
-    for u, _ in edges:
-        groups.setdefault(find(("u", u)), set()).add(u)
-    return {u: min(g) for g in groups.values() for u in g}
-
-
 def test_components_match_union_find(spark, tables_small):
     rows = inputs.usable(spark, tables_small)
     edges = [(r.user_idx, r.item_idx) for r in rows.select("user_idx", "item_idx").collect()]
     got = {r.user_idx: r.component for r in user_components(rows).collect()}
-    assert got == _union_find(edges)
+    assert got == union_find_components(edges)
 
 
 def test_components_on_a_long_chain(spark):
@@ -75,4 +57,4 @@ def test_components_on_a_long_chain(spark):
     edges = [(u, u) for u in range(n)] + [(u + 1, u) for u in range(n - 1)] + [(1000, 5000)]
     df = spark.createDataFrame(edges, "user_idx int, item_idx int")
     got = {r.user_idx: r.component for r in user_components(df).collect()}
-    assert got == _union_find(edges)
+    assert got == union_find_components(edges)

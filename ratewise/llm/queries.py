@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import packing, quality_classifier, quality_rules, token_files, tokens, toxicity
+from ratewise.llm import language_model, packing, quality_classifier, quality_rules, token_files, tokens, toxicity
 from ratewise.llm.corpus import held_out, read_documents
 from ratewise.sources.storage import job_dir
 
@@ -77,3 +77,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = docs.where(~held_out(F.col("doc_id"), *fold))
     model = quality_classifier.fit(docs, labelled, _labels(spark, tables_dir))
     return _with_fold(quality_classifier.score(docs, model), fold, quality_classifier.GOOD_FROM)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs, fold = read_documents(spark, tables_dir), (7, 2)
+    model = language_model.train(docs.where(~held_out(F.col("doc_id"), *fold)))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out(F.col("doc_id"), *fold).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 21
 
@@ -125,22 +126,22 @@ def packed(values: np.ndarray, bounds: np.ndarray, rows: int) -> pa.Array:
     ).cast(pa.binary())
 
 
-def per_document(docs: DataFrame, compute, schema: str) -> DataFrame:
-    """``doc_id`` and the columns that `compute` makes of each text, without moving any row.
+def per_document(docs: DataFrame, compute, schema: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` of `docs` and those that `compute` makes of each text, without moving any row.
 
-    `compute` gets the texts of a block of documents as an Arrow column and returns one Arrow
-    array for each column of `schema`."""
-    key = next(f for f in docs.schema.fields if f.name == "doc_id").dataType.simpleString()
+    `compute` gets the texts of a block of documents as an Arrow column, null texts as empty ones, and
+    returns one Arrow array for each column of `schema`."""
+    made = StructType.fromDDL(schema)
+    kept = [docs.schema[c] for c in keep]
+    names = [f.name for f in [*kept, *made]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, _, _ in blocks(batch.column(1)):
+            for first, end, _, _ in blocks(batch.column(len(keep))):
                 part = batch.slice(first, end - first)
-                made = compute(part.column(1).fill_null(""))
-                yield pa.RecordBatch.from_arrays([part.column(0), *made], ["doc_id", *names])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(part.columns[-1].fill_null(""))], names)
 
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, {schema}")
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, StructType([*kept, *made]))
 
 
 def stretch_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

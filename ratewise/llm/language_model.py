@@ -15,21 +15,17 @@ text. A null text counts as empty: just the end token.
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.corpus import Substrings, blocks, lower_ascii, per_document, stretch_sums, words
-from ratewise.sources.storage import job_dir
+from ratewise.llm.shared_arrays import array_folder, find, shard_of, store
 
 END = np.uint64(1)
 
@@ -61,10 +57,6 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first & np.uint64(0xFFFFFFFF00000000)) | (low >> np.uint64(32))
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-
-
 def _summed(keys: tuple[np.ndarray, ...], counts: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     """Distinct keys in order, with their counts added."""
     order = np.lexsort(keys[::-1])
@@ -105,41 +97,10 @@ def _discounts(n: list[float]) -> tuple[float, float, float]:
     return tuple(float(min(max(d, 0.05), k + 0.95)) for k, d in enumerate(made))
 
 
-def _store(folder: str, name: str, **arrays: np.ndarray) -> None:
-    """Write arrays under their final names in one step each, so that a repeated task does no harm."""
-    fs, root = pafs.FileSystem.from_uri(folder)
-    fs.create_dir(root, recursive=True)
-    for key, values in arrays.items():
-        part = f"{root}/.{name}.{key}.{os.getpid()}-{np.random.default_rng().integers(1 << 60)}"
-        with fs.open_output_stream(part) as out:
-            out.write(np.ascontiguousarray(values).data)
-        fs.move(part, f"{root}/{name}.{key}")
-
-
-@lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
-    """A stored array, mapped into memory; from storage that is no file system, through a local copy."""
-    fs, root = pafs.FileSystem.from_uri(folder)
-    path = f"{root}/{name}"
-    if not fs.get_file_info(path).size:
-        return np.zeros(0, kind)
-    if isinstance(fs, pafs.LocalFileSystem):
-        return np.memmap(path, kind, "r")
-    with tempfile.TemporaryFile() as copy, fs.open_input_stream(path) as source:
-        while piece := source.read(1 << 24):
-            copy.write(piece)
-        copy.flush()
-        return np.memmap(copy, kind, "r")
-
-
-def _uri(path: str) -> str:
-    return path if "://" in path else path.replace("file:", "file://", 1) if path.startswith("file:") else f"file://{path}"
-
-
 def train(docs: DataFrame) -> LanguageModel:
     """Count all `docs` and store the model under the session's checkpoint folder."""
     spark = docs.sparkSession
-    folder = _uri(job_dir(spark, "language_model"))
+    folder = array_folder(spark, "language_model")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,9 +136,9 @@ def train(docs: DataFrame) -> LanguageModel:
         shard = int(group["shard"].iloc[0])
         # Most pairs occur once: they are the hashes that the list of repeated ones does not have.
         often = order[counts[order] > 1]
-        _store(folder, f"pairs-{shard}", once=pairs[order[counts[order] == 1]], often=pairs[often], counts=counts[often].astype("<u4"))
+        store(folder, f"pairs-{shard}", once=pairs[order[counts[order] == 1]], often=pairs[often], counts=counts[often].astype("<u4"))
         shape = np.stack([np.add.reduceat(counts, starts), ones, twos, distinct - ones - twos], 1).astype("<u4")
-        _store(folder, f"contexts-{shard}", tokens=first[starts], shape=shape)
+        store(folder, f"contexts-{shard}", tokens=first[starts], shape=shape)
         order = np.argsort(second, kind="stable")
         second, counts_by_token = second[order], counts[order]
         starts = np.flatnonzero(np.r_[True, second[1:] != second[:-1]])
@@ -202,7 +163,7 @@ def train(docs: DataFrame) -> LanguageModel:
         token = token[order]
         starts = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
         followed, total = (np.add.reduceat(x[order].astype(np.int64), starts) for x in (followed, total))
-        _store(folder, f"tokens-{int(group['shard'].iloc[0])}", tokens=token[starts], counts=np.stack([total, followed], 1).astype("<u4"))
+        store(folder, f"tokens-{int(group['shard'].iloc[0])}", tokens=token[starts], counts=np.stack([total, followed], 1).astype("<u4"))
         spectrum = np.sum([np.frombuffer(s, "<i8") for s in group["spectrum"] if s] or [np.zeros(4, np.int64)], axis=0)
         row = [int(total.sum()), len(starts), int(followed.sum()), int((followed == 1).sum()), int((followed == 2).sum()), *map(int, spectrum)]
         return pd.DataFrame([row], columns=SUMS)
@@ -221,28 +182,15 @@ def train(docs: DataFrame) -> LanguageModel:
 SUMS = ["tokens", "types", "contexts", "in_one", "in_two", "pairs_1", "pairs_2", "pairs_3", "pairs_4"]
 
 
-def _find(model: LanguageModel, group: str, key: str, wanted: np.ndarray, values: str = "", width: int = 1) -> np.ndarray:
-    """For sorted hashes, the stored `values` (or 1) of each, and 0 where there is none."""
-    out = np.zeros((len(wanted), width), np.uint32)
-    cuts = np.searchsorted(shard_of(wanted, model.shards), np.arange(model.shards + 1))
-    for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-        stored = _mapped(model.folder, f"{group}-{shard}.{key}", "<u8") if b > a else ()
-        if len(stored):
-            at = np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)
-            hit = np.flatnonzero(stored[at] == wanted[a:b])
-            out[a + hit] = _mapped(model.folder, f"{group}-{shard}.{values}", "<u4").reshape(-1, width)[at[hit]] if values else 1
-    return out
-
-
 def log_probabilities(model: LanguageModel, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(log10 probability of each token after the one before it, how often training saw the token)."""
     token, at = np.unique(tokens, return_inverse=True)
-    counts = _find(model, "tokens", "tokens", token, "counts", 2).astype(np.float64)[at]
+    counts = find(model.folder, model.shards, "tokens", "tokens", token, "counts", 2).astype(np.float64)[at]
     context, at = np.unique(before, return_inverse=True)
-    total, ones, twos, more = _find(model, "contexts", "tokens", context, "shape", 4).astype(np.float64)[at].T
+    total, ones, twos, more = find(model.folder, model.shards, "contexts", "tokens", context, "shape", 4).astype(np.float64)[at].T
     pair, at = np.unique(pair_hash(before, tokens), return_inverse=True)
-    seen = _find(model, "pairs", "often", pair, "counts")[:, 0]
-    seen = np.where(seen == 0, _find(model, "pairs", "once", pair)[:, 0], seen).astype(np.float64)[at]
+    seen = find(model.folder, model.shards, "pairs", "often", pair, "counts")[:, 0]
+    seen = np.where(seen == 0, find(model.folder, model.shards, "pairs", "once", pair)[:, 0], seen).astype(np.float64)[at]
 
     # Unseen tokens share what the lower order leaves over, as if they were one more type.
     d = model.lower_discount

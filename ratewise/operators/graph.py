@@ -1,14 +1,10 @@
-"""Connected components of the user-item rating graph.
+"""Connected components of graphs that do not fit one machine.
 
-Users and items are separate vertices and every usable rating is an edge. Each user's label
-starts as its own index; every round an item takes the smallest label among its users, each
-user the smallest label among its items, and then every label jumps to its own label's
-label (pointer jumping), which shortens long chains geometrically. Rounds stop when no label
-changes; the final label is the smallest user index in the component.
-
-Each round is two joins and two grouped minimums (map-side partial minimum, so an item
-rated by a large share of all users is combined inside each task) and a checkpoint that cuts
-the lineage, so the job survives executor loss and its plan does not grow with the rounds.
+Links are repeatedly replaced by shorter ones with the same components: every node links its larger
+neighbours to its smallest one, then its smaller neighbours and itself likewise. Chains halve with each
+round and every component ends as a star around its smallest node, whatever the order of its numbers.
+Each round is two grouped minimums (combined inside each task, so a hub is no single task's work) joined
+back to the links, and a checkpoint that cuts the lineage, so the job survives executor loss.
 """
 
 from __future__ import annotations
@@ -19,34 +15,40 @@ from pyspark.sql import functions as F
 from ratewise.sources.storage import checkpoint_root
 
 
-def user_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``user_idx, component`` for every user of `edges` (user_idx, item_idx)."""
-    checkpoint_root(edges.sparkSession)
-    links = (
-        edges.select("user_idx", "item_idx")
-        .where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = links.select("user_idx").distinct().withColumn("label", F.col("user_idx"))
-    for _ in range(max_rounds):
-        item_label = links.join(labels, "user_idx").groupBy("item_idx").agg(F.min("label").alias("label"))
-        user_label = links.join(item_label, "item_idx").groupBy("user_idx").agg(F.min("label").alias("label"))
-        parent = user_label.select(F.col("user_idx").alias("label"), F.col("label").alias("_grand"))
-        jumped = user_label.join(parent, "label", "left").select(
-            "user_idx", F.least("label", F.coalesce("_grand", "label")).alias("label")
-        )
-        # The round's labels are written with a flag saying whether each one moved, so the
-        # convergence test reads the checkpoint instead of recomputing the round.
-        flagged = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "user_idx")
-            .withColumn("_moved", F.col("label") != F.col("_old"))
-            .drop("_old")
-            .checkpoint(eager=True)
-        )
-        labels = flagged.select("user_idx", "label")
-        if flagged.where(F.col("_moved")).limit(1).count() == 0:
+def _star(links: DataFrame) -> DataFrame:
+    """For links (node, other): every `other` and the node itself linked to the smallest of them all."""
+    least = links.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+    near = links.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return near.unionAll(least.select("node", F.col("least").alias("other")))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of `links`, whose two columns name linked nodes; the component
+    is its smallest node. Links with a null end are ignored; a node may be linked to itself."""
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(c) for c in links.columns)
+    nodes = links.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+    stars, before = nodes.distinct().checkpoint(), None
+    while True:
+        # Numbers of links and of nodes that are no centre, and the sum of centres, only stand still at the end.
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("user_idx", F.col("label").cast("int").alias("component"))
+        before = state
+        both = stars.unionAll(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        # Only larger neighbours move in the first half; what is left in place keeps the graph connected.
+        large = _star(both).where(F.col("node") > F.col("other")).distinct()
+        stars = _star(large).where(F.col("node") > F.col("other")).distinct().checkpoint()
+    everyone = nodes.select("node").unionAll(nodes.select("other")).distinct()
+    return everyone.join(stars, "node", "left").select("node", F.coalesce("other", "node").alias("component"))
+
+
+def user_components(edges: DataFrame) -> DataFrame:
+    """``user_idx, component`` for every user of `edges` (user_idx, item_idx): users who rated a common
+    item are linked, each to the item's smallest user."""
+    checkpoint_root(edges.sparkSession)
+    usable = edges.select("user_idx", "item_idx").where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull())
+    rated = usable.distinct().checkpoint()
+    hubs = rated.groupBy("item_idx").agg(F.min("user_idx").alias("hub"))
+    found = connected_components(rated.join(hubs, "item_idx").select("user_idx", "hub").distinct())
+    return found.select(F.col("node").alias("user_idx"), F.col("component").cast("int").alias("component"))

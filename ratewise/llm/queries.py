@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import language_model, packing, quality_classifier, quality_rules, repeated_passages, token_files, tokens, toxicity
+from ratewise.llm import language_model, packing, quality_classifier, quality_rules, repeated_passages, similar_texts, token_files, tokens, toxicity
 from ratewise.llm.corpus import held_out, read_documents
 from ratewise.sources.storage import job_dir
 
@@ -98,3 +98,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """What every document keeps once passages that occur more than once are removed."""
     cut = repeated_passages.remove_repeated(read_documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_texts.similar_groups(read_documents(spark, tables_dir))

@@ -14,24 +14,17 @@ a third of all documents share costs one entry for each task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratewise.llm.corpus import Substrings, blocks, mix, packed, per_document
-from ratewise.llm.shared_arrays import array_folder, find, shard_of, store
+from ratewise.llm.shared_arrays import Repeated, repeated
 
 #: A passage this long, in bytes, is removed wherever it occurs if it occurs more than once.
 PASSAGE = 200
 HALF = PASSAGE // 2
 
-#: Ranks that a task holds before it sends them.
-HELD_RANKS = 3_000_000
-
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """`pick` (minimum or maximum) over each stretch of `width` values, by doubling."""
@@ -63,19 +56,7 @@ def _representatives(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ranks[(_sliding(around, HALF + 1, np.maximum)[: len(ranks)] == ranks) & (ranks > 0)]
 
 
-@dataclass(frozen=True)
-class Ranks:
-    """Ranks of one length that occur more than once."""
-
-    folder: str
-    shards: int
-
-    def hold(self, ranks: np.ndarray) -> np.ndarray:
-        distinct, at = np.unique(ranks, return_inverse=True)
-        return find(self.folder, self.shards, "repeated", "ranks", distinct)[:, 0].astype(bool)[at]
-
-
-def _passages(data: np.ndarray, offsets: np.ndarray, halves: Ranks) -> tuple[np.ndarray, np.ndarray]:
+def _passages(data: np.ndarray, offsets: np.ndarray, halves: Repeated) -> tuple[np.ndarray, np.ndarray]:
     """(starts, ranks) of the passages whose smallest half occurs more than once."""
     ranks, starts, smallest = _half_ranks(data, offsets)
     if len(starts):
@@ -85,41 +66,6 @@ def _passages(data: np.ndarray, offsets: np.ndarray, halves: Ranks) -> tuple[np.
     return starts, mix(ranks[starts] * np.uint64(0x9E3779B97F4A7C15) ^ ranks[starts + HALF]) if len(starts) else ranks[:0]
 
 
-def repeated(docs: DataFrame, ranks_of: Callable[[np.ndarray, np.ndarray], np.ndarray], job: str) -> Ranks:
-    """The ranks that `ranks_of` finds more than once in all blocks of `docs` together."""
-    spark = docs.sparkSession
-    folder, shards = array_folder(spark, job), int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for _, _, data, offsets in blocks(batch.column(0)):
-                held.append(ranks_of(data, offsets))
-                if sum(map(len, held)) >= HELD_RANKS:
-                    yield dealt(np.concatenate(held))
-                    held = []
-        if held:
-            yield dealt(np.concatenate(held))
-
-    def dealt(ranks: np.ndarray) -> pa.RecordBatch:
-        distinct, counts = np.unique(ranks, return_counts=True)
-        once, often = distinct[counts == 1], distinct[counts > 1]
-        sides = [[side[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for side in (once, often) for cuts in [np.searchsorted(shard_of(side, shards), np.arange(shards + 1))]]
-        return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int64()), *[pa.array(s, pa.binary()) for s in sides]], ["shard", "once", "often"])
-
-    def keep(group: pd.DataFrame) -> pd.DataFrame:
-        read = lambda side: [np.frombuffer(b, "<u8") for b in group[side]]
-        ranks = np.sort(np.concatenate([*read("once"), *read("often") * 2]))
-        again = ranks[1:][ranks[1:] == ranks[:-1]]
-        found = again[np.r_[True, again[1:] != again[:-1]]] if len(again) else again
-        store(folder, f"repeated-{int(group['shard'].iloc[0])}", ranks=found)
-        return pd.DataFrame({"n": [len(found)]})
-
-    sent = docs.select("text").mapInArrow(run, "shard long, once binary, often binary")
-    sent.groupBy("shard").applyInPandas(keep, "n long").agg({"n": "sum"}).collect()
-    return Ranks(folder, shards)
-
-
 def _cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """(bytes, removed bytes, removed runs) by document, and what is left, packed."""
     edges = np.zeros(len(data) + 1, np.int32)

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.llm.corpus import blocks
 from ratewise.sources.storage import job_dir
 
 
@@ -67,3 +72,77 @@ def find(folder: str, shards: int, group: str, key: str, wanted: np.ndarray, val
             hit = np.flatnonzero(stored[at] == wanted[a:b])
             out[a + hit] = mapped(folder, f"{group}-{shard}.{values}", "<u4").reshape(-1, width)[at[hit]] if values else 1
     return out
+
+
+#: Hashes that a task holds before it sends them.
+HELD_HASHES = 3_000_000
+
+
+@dataclass(frozen=True)
+class Repeated:
+    """Hashes that occur more than once in a corpus."""
+
+    folder: str
+    shards: int
+
+    def hold(self, ranks: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(ranks, return_inverse=True)
+        return find(self.folder, self.shards, "repeated", "ranks", distinct)[:, 0].astype(bool)[at]
+
+
+def repeated(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray], job: str) -> Repeated:
+    """The hashes that `hashes_of` finds more than once in all blocks of `docs` together."""
+    spark = docs.sparkSession
+    folder, shards = array_folder(spark, job), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for _, _, data, offsets in blocks(batch.column(0)):
+                held.append(hashes_of(data, offsets))
+                if sum(map(len, held)) >= HELD_HASHES:
+                    yield dealt(np.concatenate(held))
+                    held = []
+        if held:
+            yield dealt(np.concatenate(held))
+
+    def dealt(ranks: np.ndarray) -> pa.RecordBatch:
+        distinct, counts = np.unique(ranks, return_counts=True)
+        once, often = distinct[counts == 1], distinct[counts > 1]
+        sides = []
+        for side in (once, often):
+            cuts = np.searchsorted(shard_of(side, shards), np.arange(shards + 1))
+            sides.append(pa.array([side[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()))
+        return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int64()), *sides], ["shard", "once", "often"])
+
+    def keep(group: pd.DataFrame) -> pd.DataFrame:
+        read = lambda side: [np.frombuffer(b, "<u8") for b in group[side]]
+        ranks = np.sort(np.concatenate([*read("once"), *read("often") * 2]))
+        again = ranks[1:][ranks[1:] == ranks[:-1]]
+        found = again[np.r_[True, again[1:] != again[:-1]]] if len(again) else again
+        store(folder, f"repeated-{int(group['shard'].iloc[0])}", ranks=found)
+        return pd.DataFrame({"n": [len(found)]})
+
+    sent = docs.select("text").mapInArrow(run, "shard long, once binary, often binary")
+    sent.groupBy("shard").applyInPandas(keep, "n long").agg({"n": "sum"}).collect()
+    return Repeated(folder, shards)
+
+
+class ArrayFile:
+    """One file of a task to which arrays are appended; each is found again by its place and length.
+    A repeated task writes a file of its own, so the rows of the one that counts name the right file."""
+
+    def __init__(self, folder: str):
+        self.name, self.length = uuid.uuid4().hex, 0
+        fs, root = pafs.FileSystem.from_uri(folder)
+        fs.create_dir(root, recursive=True)
+        self.stream = fs.open_output_stream(f"{root}/{self.name}")
+
+    def append(self, values: np.ndarray) -> int:
+        place = self.length
+        self.stream.write(np.ascontiguousarray(values).data)
+        self.length += len(values)
+        return place
+
+    def close(self) -> None:
+        self.stream.close()

@@ -17,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewise.llm.corpus import Substrings, blocks, mix, packed, per_document
 from ratewise.llm.shared_arrays import Repeated, repeated
@@ -98,3 +99,13 @@ def remove_repeated(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
         return [*[pa.array(np.concatenate(n), pa.int64()) for n in numbers], pa.concat_arrays(kept)]
 
     return per_document(docs, compute, "n_bytes long, n_removed long, n_spans long, kept binary", keep)
+
+
+def without_repeated(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` with their repeated passages cut out of ``text``, and ``n_chars`` to match where
+    there is one. Bytes of a character that a cut went through are dropped with the passage."""
+    cut = remove_repeated(docs, tuple(c for c in docs.columns if c != "text"))
+    whole = cut.withColumn("text", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    if "n_chars" in docs.columns:
+        whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return whole.select(*docs.columns)

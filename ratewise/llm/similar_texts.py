@@ -235,3 +235,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     smallest = labelled.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     with_words = labelled.where("n_shingles > 0").join(smallest, "group").select("doc_id", "n_shingles", "component_id")
     return with_words.unionAll(labelled.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without near copies: of each group, the document with the smallest id stays, once.
+    Rows without an id cannot be told apart and all stay."""
+    groups = similar_groups(docs.where("doc_id is not null"))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).unionAll(docs.where("doc_id is null"))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewise.llm.corpus import Substrings, blocks, labelled_sample, lower_ascii, per_document, stretch_sums, words
 
@@ -141,11 +142,19 @@ def fit(docs: DataFrame, labels: DataFrame) -> SubwordModel:
     return train(*labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS))
 
 
-def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
-    """``doc_id, score`` of every row: the probability of being toxic."""
-
+def _scored(docs: DataFrame, model: SubwordModel, name: str, keep: tuple[str, ...]) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         scores = np.concatenate([model.score(data, offsets) for _, _, data, offsets in blocks(texts)])
         return [pa.array(scores.astype(np.float64))]
 
-    return per_document(docs, compute, "score double")
+    return per_document(docs, compute, f"{name} double", keep)
+
+
+def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
+    """``doc_id, score`` of every row: the probability of being toxic."""
+    return _scored(docs, model, "score", ("doc_id",))
+
+
+def keep_clean(docs: DataFrame, model: SubwordModel) -> DataFrame:
+    """The rows of `docs` that are not predicted toxic, with their columns as they were."""
+    return _scored(docs, model, "_toxicity", tuple(docs.columns)).where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)

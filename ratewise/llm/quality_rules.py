@@ -170,4 +170,6 @@ def verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that are kept, with their columns as they were."""
-    return judge(measure(docs)).where("kept").select(*docs.columns)
+    # Spark does not move a filter below a row number, so the measures are taken once, not for each rule.
+    measured = measure(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judge(measured).where("kept and _row >= 0").select(*docs.columns)

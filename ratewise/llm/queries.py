@@ -35,7 +35,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 1024 tokens."""
-    return packing.packed_documents(spark, tables_dir, _tokenizer("byte_bpe_50k.json"))
+    return packing.packed_documents(spark, tables_dir, _tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ sets are grouped into size bands, and a set takes part in the bands where a part
 
 1.  All signatures are hashed and sorted in shards; those of one document only, the vast majority, are
     dropped. What is left is joined by signature.
-2.  In each group of equal signatures every set is compared with one of them, picked at random for each
-    group. Large groups of copies thus become one component at a cost linear in their size.
+2.  In each group of equal signatures every set is compared with a few of them, the first in some random
+    orders. Large groups of copies thus become one component at a cost linear in their size.
 3.  Only sets that are still apart are compared pairwise. Very common signatures, as those of a passage
     that many documents quote, are left out for sets with enough rarer ones to find every partner.
 
@@ -108,7 +108,10 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 #: Groups of equal signatures up to this size are compared pairwise where their sets are still apart.
-COMMON = 24
+COMMON = 8
+
+#: Sets of each group that all others are compared with first.
+CHOSEN = 4
 
 
 def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -209,18 +212,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = sets.select("set_id", "one.*").checkpoint()
     places = sets.drop("signatures")
 
+    # Common signatures are left out for sets with enough rarer ones.
     members = sets.select("set_id", F.explode("signatures").alias("s")).select("set_id", "s.*")
-    groups = members.groupBy("signature").agg(
-        F.count("*").alias("size"), F.min(F.struct(F.xxhash64("signature", "set_id").alias("order"), "set_id"))["set_id"].alias("chosen")
-    )
-    members = members.join(groups.where("size > 1"), "signature").checkpoint()
-    links = _similar(members.where("set_id != chosen").select(*_pair("set_id", "chosen")).distinct(), places, folder).checkpoint()
+    sizes = members.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(sizes, "signature").withColumn("common", F.col("size") > COMMON).checkpoint()
+    needed = members.groupBy("set_id", "band").agg((F.sum(F.col("common").cast("int")) > F.first("spare")).alias("needs_common"))
+    members = members.join(needed, ["set_id", "band"]).where("needs_common or not common").select("signature", "set_id").checkpoint()
+
+    # Each order puts the same few sets first in most groups, so a set meets few others however many it shares.
+    first = [F.min(F.struct(F.xxhash64("set_id", F.lit(order)).alias("order"), "set_id"))["set_id"] for order in range(CHOSEN)]
+    groups = members.groupBy("signature").agg(F.array_distinct(F.array(*first)).alias("chosen"))
+    meetings = members.join(groups, "signature").select("set_id", F.explode("chosen").alias("one")).where("set_id != one")
+    links = _similar(meetings.select(*_pair("set_id", "one")).distinct(), places, folder).checkpoint()
 
-    common = F.col("size") > COMMON
-    needed = members.groupBy("set_id", "band").agg((F.sum(common.cast("int")) > F.first("spare")).alias("needs_common"))
-    apart = members.join(needed, ["set_id", "band"]).where(~common | F.col("needs_common"))
     joined = connected_components(links)
-    apart = apart.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    apart = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "signature", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     # Groups that are one component by now need no further look.

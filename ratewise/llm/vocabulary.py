@@ -1,4 +1,4 @@
-"""Fast token ids from a tokenizer file, for the jobs that store or pack whole corpora.
+"""Fast token ids from a tokenizer or rank file, for the jobs that store or pack whole corpora.
 
 Neither kind of tokenizer file merges across the start of a run of white space, so a text is its
 white-space-led chunks encoded one by one. Corpora repeat most chunks; each worker encodes a chunk
@@ -14,6 +14,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+from ratewise.llm.tokens import encoding
+
 #: Unicode white space, as the tokenizers' own patterns understand it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -26,8 +28,12 @@ class ChunkEncoder:
     """Token ids of texts, without special tokens; their strings in a text are ordinary text."""
 
     def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        if tokenizer_file.endswith(".tiktoken"):
+            self._ids_of = lambda chunks: map(encoding(tokenizer_file).encode_ordinary, chunks)
+        else:
+            tokenizer = Tokenizer.from_file(tokenizer_file)
+            tokenizer.encode_special_tokens = True
+            self._ids_of = lambda chunks: (e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
         self._forget()
 
     def _forget(self) -> None:
@@ -36,7 +42,7 @@ class ChunkEncoder:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        found = list(self._ids_of(chunks))
         self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks)), strict=True))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])

@@ -20,7 +20,8 @@ DECIMAL_TEXT = r"\A" + ASCII_SPACE + r"*([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-
 
 PLAIN_DIGITS = ("0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
 
-BLANK_TEXT = r"\A" + ASCII_SPACE + r"*\z"
+# Ids that are empty or all white space, of any script.
+BLANK_TEXT = r"(?U)\A\s*\z"
 
 # Star ratings are valid between these bounds, inclusive.
 MIN_STARS = 1.0

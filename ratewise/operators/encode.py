@@ -8,6 +8,8 @@ broadcast when a side is small at run time and splits the hot product's partitio
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,13 @@ def encode_ids(
     how: str = "inner",
     user_index: str = "user_index",
     item_index: str = "item_index",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``user_idx INT, item_idx INT, rating DOUBLE`` for each raw row.
 
     how="inner" drops rows whose ids are not both in the dictionaries; how="left" keeps every
     row with NULL indexes where unmapped. Repeated rows are kept.
+    The columns `carry` of `raw` are passed through.
     """
     u = users.select("user_id", F.col(user_index).alias("_user_idx")).where(F.col("user_id").isNotNull())
     i = items.select("asin", F.col(item_index).alias("_item_idx")).where(F.col("asin").isNotNull())
@@ -34,6 +38,7 @@ def encode_ids(
         F.col("_user_idx").cast("int").alias("user_idx"),
         F.col("_item_idx").cast("int").alias("item_idx"),
         parse_rating("rating").alias("rating"),
+        *carry,
     )
 
 

@@ -48,9 +48,10 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int
     return df.randomSplit(list(weights), seed)
 
 
-def label_random_split(df: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every row once, labelled 'train' or 'test' by a seeded uniform draw."""
-    return df.withColumn("split", F.when(F.rand(seed) < train_fraction, "train").otherwise("test"))
+def label_drawn(df: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """Every row once, labelled 'train' or 'test' by its uniform ``draw``, which is dropped. Draw on the
+    scan: a draw after a join depends on the join strategy and on retried tasks."""
+    return df.withColumn("split", F.when(F.col("draw") < train_fraction, "train").otherwise("test")).drop("draw")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -15,13 +15,16 @@ def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ratings_raw")
 
 
-def encoded(spark: SparkSession, tables_dir: str, how: str = "inner") -> DataFrame:
-    """Raw ratings encoded through the stored dictionaries (NULL ratings kept)."""
+def encoded(spark: SparkSession, tables_dir: str, how: str = "inner", draw_seed: int | None = None) -> DataFrame:
+    """Raw ratings encoded through the stored dictionaries (NULL ratings kept). With
+    `draw_seed`, each row has a uniform ``draw`` made on the scan, before any join can reorder rows."""
+    rows = raw(spark, tables_dir)
     return encode_ids(
-        raw(spark, tables_dir),
+        rows if draw_seed is None else rows.withColumn("draw", F.rand(draw_seed)),
         read_table(spark, tables_dir, "user_index_map"),
         read_table(spark, tables_dir, "asin_index_map"),
         how=how,
+        carry=() if draw_seed is None else ("draw",),
     )
 
 

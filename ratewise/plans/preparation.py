@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.operators import dictionary, encode, profiles, quality, splitting
 from ratewise.plans import inputs
@@ -182,7 +183,7 @@ def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_item_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raters per product: exact for small products, a sketch for big ones."""
+    """Estimated distinct raters per product, from one sketch each."""
     return profiles.approx_item_raters(inputs.raw(spark, tables_dir))
 
 
@@ -208,7 +209,8 @@ def except_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable encoded rows labelled train/test by a seeded uniform draw, 80/20."""
-    return splitting.label_random_split(inputs.usable(spark, tables_dir), 0.8, 42)
+    drawn = inputs.encoded(spark, tables_dir, draw_seed=42).where(F.col("rating").isNotNull())
+    return splitting.label_drawn(drawn, 0.8)
 
 
 def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

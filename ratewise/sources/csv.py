@@ -3,7 +3,8 @@
 Writing keeps every character of a value: Spark's CSV writer trims leading and trailing
 white space by default, which would silently alter padded ids and names, so both trims are
 switched off. Quotes are escaped by doubling (RFC 4180) and values with delimiters, quotes
-or line breaks are quoted; reading back uses multi-line parsing so such values survive.
+or line breaks are quoted; reading back uses multi-line parsing so such values survive. Lines end
+with a line feed only, which keeps carriage returns inside values.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ _WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "emptyValue": '""',
+    "lineSep": "\n",
 }
 
 _READ_OPTIONS = {
@@ -28,6 +30,7 @@ _READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "lineSep": "\n",
 }
 
 

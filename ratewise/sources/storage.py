@@ -8,10 +8,11 @@ Shared folder
     local disk *is* the whole cluster.
 
 Snapshot tables
-    A snapshot table is a folder of versions ``v=<time>-<id>``. Spark's file committer writes
+    A snapshot table is a folder of versions ``v-<time>-<id>``. Spark's file committer writes
     ``_SUCCESS`` only after every task has committed, so the newest version holding
     ``_SUCCESS`` is the current one: an interrupted write leaves the previous version in
-    place, and readers see the old or the new rows, never a mix.
+    place, and readers see the old or the new rows, never a mix. Read it with `read_snapshot`; version
+    folders are not named like partitions, so a plain read of the table fails instead of mixing versions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION_PREFIX = "v="
+_VERSION_PREFIX = "v-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ Exactly-once output without a transactional table format:
 
 * ingestion writes each micro-batch into its own ``batch_id=<n>`` folder with overwrite, so a
   batch replayed after a failure replaces its own earlier attempt;
-* running aggregates keep their totals in a table versioned by batch (``batch=<n>``); batch n
+* running aggregates keep their totals in a table versioned by batch (``batch-<n>``); batch n
   reads the newest committed version older than n, adds its own deltas and writes version n.
   Replaying n recomputes the same version, so nothing is counted twice.
 
@@ -34,7 +34,7 @@ from ratewise.sources.storage import filesystem
 from ratewise.sources.tables import RATING_UPDATES
 
 FEED_COLUMNS = ["update_id", "user_id", "asin", "rating", "rated_at", "received_at", "source"]
-_BATCH_PREFIX = "batch="
+_BATCH_PREFIX = "batch-"
 
 
 def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 from ratewise.operators.graph import user_components
@@ -16,6 +17,7 @@ AWKWARD = [
     ("A3\t", "line\nbreak", "4.5"),
     ("Ä4 ü", "trailing tab\t", "\\backslash"),
     ("A5", "  ", "five"),
+    ("carriage\rreturn", "both\r\nends", "5\r"),
     (None, "B0X", None),
 ]
 
@@ -58,3 +60,11 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "user_idx int, item_idx int")
     got = {r.user_idx: r.component for r in user_components(df).collect()}
     assert got == union_find_components(edges)
+
+
+def test_long_chain_in_random_order_is_one_component(spark):
+    users = list(range(1000))
+    random.Random(4).shuffle(users)
+    edges = [(u, i + k) for i, u in enumerate(users) for k in (0, 1)]  # each user shares an item with the next
+    found = user_components(spark.createDataFrame(edges, "user_idx int, item_idx int")).collect()
+    assert {r.user_idx: r.component for r in found} == dict.fromkeys(users, 0)

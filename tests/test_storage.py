@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from ratewise.sources.storage import current_version, publish_snapshot, read_snapshot
 
 
@@ -12,7 +15,7 @@ def test_uncommitted_version_is_ignored(spark):
     table = tempfile.mkdtemp(prefix="ratewise-snapshot-")
     first = publish_snapshot(spark.createDataFrame([(1,), (2,)], "x int"), table)
     # An interrupted write: a newer version folder with data files but no commit marker.
-    partial = os.path.join(table, "v=99999999999999999999-deadbeef")
+    partial = os.path.join(table, "v-99999999999999999999-deadbeef")
     spark.createDataFrame([(7,)], "x int").write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert current_version(spark, table) == first
@@ -25,3 +28,11 @@ def test_uncommitted_version_is_ignored(spark):
 def test_empty_table_reads_with_schema(spark):
     table = tempfile.mkdtemp(prefix="ratewise-snapshot-")
     assert read_snapshot(spark, table, schema="x int").count() == 0
+
+
+def test_plain_read_never_mixes_versions(spark):
+    table = tempfile.mkdtemp(prefix="ratewise-snapshot-")
+    for x in (1, 2):
+        publish_snapshot(spark.createDataFrame([(x,)], "x int"), table)
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table).collect()

@@ -92,14 +92,24 @@ class Repeated:
 
 def repeated(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray], job: str) -> Repeated:
     """The hashes that `hashes_of` finds more than once in all blocks of `docs` together."""
-    spark = docs.sparkSession
+
+    def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in blocks(batch.column(0)):
+            yield hashes_of(data, offsets)
+
+    return repeated_hashes(docs.select("text"), read, job)
+
+
+def repeated_hashes(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[np.ndarray]], job: str) -> Repeated:
+    """The hashes that `read` yields more than once over all batches of `rows` together."""
+    spark = rows.sparkSession
     folder, shards = array_folder(spark, job), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for _, _, data, offsets in blocks(batch.column(0)):
-                held.append(hashes_of(data, offsets))
+            for hashes in read(batch):
+                held.append(hashes)
                 if sum(map(len, held)) >= HELD_HASHES:
                     yield dealt(np.concatenate(held))
                     held = []
@@ -123,7 +133,7 @@ def repeated(docs: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.n
         store(folder, f"repeated-{int(group['shard'].iloc[0])}", ranks=found)
         return pd.DataFrame({"n": [len(found)]})
 
-    sent = docs.select("text").mapInArrow(run, "shard long, once binary, often binary")
+    sent = rows.mapInArrow(run, "shard long, once binary, often binary")
     sent.groupBy("shard").applyInPandas(keep, "n long").agg({"n": "sum"}).collect()
     return Repeated(folder, shards)
 

@@ -274,21 +274,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     noise = lambda order: 1 + F.pmod(F.xxhash64("set_id", F.lit(order)), F.lit(1000)) / 1000
     first = [F.max(F.struct((F.col("weight") * noise(order)).alias("order"), "set_id"))["set_id"] for order in range(CHOSEN)]
     groups = members.groupBy("signature").agg(F.array_distinct(F.array(*first)).alias("chosen"))
-    meetings = members.join(groups, "signature").select("set_id", F.explode("chosen").alias("one")).where("set_id != one")
+    met = members.join(groups, "signature").select("set_id", "chosen").distinct()
+    meetings = met.select("set_id", F.explode("chosen").alias("one")).where("set_id != one")
     links = _similar(meetings.select(*_pair("set_id", "one")).distinct(), places, folder).checkpoint()
 
-    joined = connected_components(links)
-    apart = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    joined = connected_components(links).withColumnRenamed("node", "set_id").checkpoint()
+    apart = members.join(joined, "set_id", "left").select(
         "signature", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     # Groups that are one component by now need no further look.
     open_groups = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = apart.join(open_groups.select("signature"), "signature", "left_semi").select("set_id", "component").distinct()
-    crossing = _rare_shingle_pairs(places.join(apart, "set_id").checkpoint(), folder)
-    links = links.unionAll(_similar(crossing, places, folder)).checkpoint()
-
-    final = connected_components(links).withColumnRenamed("node", "set_id")
-    labelled = described.select("doc_id", "n_shingles", "set_id").join(final, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    apart = apart.join(open_groups.select("signature"), "signature", "left_semi").select("set_id", "component").distinct().checkpoint()
+    crossing = _similar(_rare_shingle_pairs(places.join(apart, "set_id").checkpoint(), folder), places, folder)
+    side = lambda name: apart.select(F.col("set_id").alias(name), F.col("component").alias(f"{name}_component"))
+    bridges = crossing.join(side("a"), "a").join(side("b"), "b").select("a_component", "b_component").distinct().checkpoint()
+    merged = connected_components(bridges).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+
+    labelled = described.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
+    labelled = labelled.join(merged, "part", "left").withColumn("group", F.coalesce("whole", "part"))
     smallest = labelled.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     with_words = labelled.where("n_shingles > 0").join(smallest, "group").select("doc_id", "n_shingles", "component_id")
     return with_words.unionAll(labelled.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

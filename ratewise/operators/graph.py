@@ -22,22 +22,26 @@ def _star(links: DataFrame) -> DataFrame:
     return near.unionAll(least.select("node", F.col("least").alias("other")))
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node has one link at most, to a smaller node that has none itself."""
+    ends = links.select("node", F.lit(1).alias("links"), F.lit(0).alias("centre")).unionAll(
+        links.select(F.col("other").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("centre"))
+    )
+    seen = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("centre").alias("centre"))
+    return seen.where(F.col("links") + F.col("centre") > 1).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of `links`, whose two columns name linked nodes; the component
     is its smallest node. Links with a null end are ignored; a node may be linked to itself."""
     checkpoint_root(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)
     nodes = links.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-    stars, before = nodes.distinct().checkpoint(), None
-    while True:
-        # Numbers of links and of nodes that are no centre, and the sum of centres, only stand still at the end.
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    stars = nodes.where(F.col("node") > F.col("other")).distinct().checkpoint()
+    while not _only_stars(stars):
         both = stars.unionAll(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
         # Only larger neighbours move in the first half; what is left in place keeps the graph connected.
-        large = _star(both).where(F.col("node") > F.col("other")).distinct()
+        large = _star(both).where(F.col("node") > F.col("other")).distinct().checkpoint()
         stars = _star(large).where(F.col("node") > F.col("other")).distinct().checkpoint()
     everyone = nodes.select("node").unionAll(nodes.select("other")).distinct()
     return everyone.join(stars, "node", "left").select("node", F.coalesce("other", "node").alias("component"))

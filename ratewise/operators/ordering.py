@@ -7,6 +7,8 @@ bits, position inside the partition in the lower 33 bits). The tagged rows are c
 so that the sampled range bounds and the tags are fixed, then each partition's start offset
 is the running total of the sizes of the partitions before it, computed from one count per
 partition. The only per-row work is an add.
+
+`first_rows` takes the first rows of a table in some order without sorting the table.
 """
 
 from __future__ import annotations
@@ -15,15 +17,15 @@ from collections.abc import Sequence
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.sources.storage import checkpoint_root
 
 _LOCAL_BITS = 33
 
-# Up to this many partitions the offsets are inlined into the plan as one array literal.
-_LITERAL_OFFSETS = 4096
+# Ordering keys sampled to find where the first rows of a table end.
+_SAMPLED_KEYS = 10_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -62,12 +64,7 @@ def with_global_position(
         running += sizes.get(p, 0)
     if max_position is not None and running - 1 > max_position:
         raise ValueError(f"{running - start} rows do not fit positions up to {max_position}")
-    if not offsets:
-        return tagged.drop("_tag").withColumn(position_col, F.lit(None).cast("long"))
-    if len(offsets) <= _LITERAL_OFFSETS:
-        offset = F.array(*[F.lit(o).cast("long") for o in offsets])[part.cast("int")]
-        return tagged.withColumn(position_col, offset + local).drop("_tag")
-    # Many partitions: the offsets become a table with one row per partition.
+    # One row per partition.
     table = df.sparkSession.createDataFrame(list(enumerate(offsets)), "_part long, _offset long")
     return (
         tagged.withColumn("_part", part)
@@ -77,22 +74,23 @@ def with_global_position(
     )
 
 
-def first_rows(df: DataFrame, n: int, order: Sequence[Column], small_limit: int = 100_000) -> DataFrame:
-    """The first `n` rows of `df` in `order` (rows equal in every ordering key are
-    interchangeable).
+def first_rows(df: DataFrame, n: int, columns: Sequence[str]) -> DataFrame:
+    """The first `n` rows of `df` by `columns` ascending, NULLs first (rows equal in all of
+    them are interchangeable).
 
-    Up to `small_limit` rows: every input partition keeps its own best n, those are merged
-    in about sqrt(partitions) groups in parallel, and only groups x n rows reach the final
-    top-n task -- rather than n rows from every one of possibly hundreds of thousands of
-    partitions. Beyond `small_limit` the global positions above are used, so no task holds
-    n rows.
+    A sample of the keys gives a cut below which about n rows lie; it moves up until there
+    are at least n. Only the rows up to the cut are sorted and written, not the table.
     """
-    if n > small_limit:
-        positioned = with_global_position(df, order, "_position")
-        return positioned.where(F.col("_position") < n).drop("_position")
-    groups = max(1, math.isqrt(df.rdd.getNumPartitions()))
-    # Grouping by input partition lets Spark cut each partition to its best n before the
-    # shuffle (partial window group limit).
-    best = Window.partitionBy(F.pmod(F.spark_partition_id(), F.lit(groups))).orderBy(*order)
-    candidates = df.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= n).drop("_rank")
-    return candidates.orderBy(*order).limit(n)
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    below, total = df, df.count()
+    if n < total:
+        keys = df.select(*columns).sample(min(1.0, _SAMPLED_KEYS / total), seed=1).orderBy(*order).collect()
+        expected = len(keys) * n / total
+        place = math.ceil(expected + 3 * math.sqrt(expected) + 1)
+        while place < len(keys):
+            cut = F.struct(*[F.lit(keys[place][c]).cast(df.schema[c].dataType).alias(c) for c in columns])
+            below = df.where(F.struct(*columns) <= cut)
+            if below.count() >= n:
+                break
+            below, place = df, 2 * place
+    return with_global_position(below, order, "_position").where(F.col("_position") < n).drop("_position")

@@ -61,4 +61,4 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.8, seed: int = DEFAULT_S
 
 def ordered_subset(df: DataFrame, n: int, columns: Sequence[str]) -> DataFrame:
     """The first `n` rows ordered by `columns` ascending, binary string order, NULLs first."""
-    return first_rows(df, n, [F.col(c).asc_nulls_first() for c in columns])
+    return first_rows(df, n, columns)

@@ -40,8 +40,7 @@ def test_first_rows_distributed_path(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["b", "a", None]), rng.randint(0, 9)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "k string, v int")
-    order = [F.col("k").asc_nulls_first(), F.col("v").asc()]
-    got = first_rows(df, 777, order, small_limit=0).collect()
+    got = first_rows(df, 777, ["k", "v"]).collect()
     def key(r):
         return ((r[0] is not None, r[0] or ""), r[1])
 
@@ -72,21 +71,28 @@ def test_first_rows_small_path_across_partitions(spark):
     rng = random.Random(11)
     rows = [(rng.choice(["b", "a", None, "c"]), rng.randint(0, 30)) for _ in range(5000)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(37)
-    order = [F.col("k").asc_nulls_first(), F.col("v").asc()]
 
     def key(r):
         return ((r[0] is not None, r[0] or ""), r[1])
 
     for n in (1, 250, 6000):
-        got = first_rows(df, n, order).collect()
+        got = first_rows(df, n, ["k", "v"]).collect()
         assert sorted(map(tuple, got), key=key) == sorted(rows, key=key)[:n]
 
 
-def test_global_position_with_offsets_table(spark, monkeypatch):
+def test_first_rows_sort_only_what_lies_below_the_cut(spark, monkeypatch):
     import ratewise.operators.ordering as ordering
 
-    monkeypatch.setattr(ordering, "_LITERAL_OFFSETS", 2)
+    sorted_rows = []
+    positions = ordering.with_global_position
+    monkeypatch.setattr(ordering, "with_global_position", lambda df, *a: sorted_rows.append(df.count()) or positions(df, *a))
+    df = spark.range(100_000).select((F.col("id") * 7919 % 100_000).alias("v"))
+    assert sorted(r.v for r in first_rows(df, 500, ["v"]).collect()) == list(range(500))
+    assert 500 <= sorted_rows[0] < 5_000
+
+
+def test_global_position_with_more_partitions_than_inputs(spark):
     values = list(range(3000, 0, -1))
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(5)
-    rows = ordering.with_global_position(df, [F.col("v")], "pos", partitions=16).collect()
+    rows = with_global_position(df, [F.col("v")], "pos", partitions=16).collect()
     assert sorted((r.pos, r.v) for r in rows) == list(enumerate(sorted(values)))

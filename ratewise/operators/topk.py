@@ -40,9 +40,6 @@ _CELLS_PER_CHUNK = 1 << 22
 # Lists up to this length are found by repeated argmax rather than argpartition.
 _ARGMAX_ROUNDS = 16
 
-# Up to this many block pairs each gets a partition key of its own (see _partition_keys).
-_KEYED_BLOCKS = 4096
-
 # Smallest user block worth a matrix product of its own.
 _MIN_USER_BLOCK = 256
 
@@ -174,28 +171,6 @@ def single_threaded_blas(spark) -> None:
         env.setdefault(name, "1")
 
 
-def _partition_keys(spark, n: int) -> list[int]:
-    """For each b in 0..n-1 an integer that hash partitioning into n partitions sends to
-    partition b (Spark partitions by pmod(murmur3 hash, n), exposed as ``hash``).
-
-    Keying block b by it gives every block a task of its own instead of letting hash
-    collisions stack several blocks on one task while others stay idle.
-    """
-    span = 64 * n
-    while True:
-        found = (
-            spark.range(0, span)
-            .select(F.col("id").cast("int").alias("v"))
-            .groupBy(F.pmod(F.hash("v"), F.lit(n)).alias("b"))
-            .agg(F.min("v").alias("v"))
-            .collect()
-        )
-        if len(found) == n:
-            keys = dict((r.b, r.v) for r in found)
-            return [keys[b] for b in range(n)]
-        span *= 4
-
-
 def top_k_items(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -233,9 +208,6 @@ def top_k_items(
         return F.pmod(F.xxhash64(F.col(c).cast("int")), F.lit(item_blocks))
 
     every_item_block = F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)).cast("array<bigint>"))
-    # With few block pairs a hash collision idles a core, so each pair gets a key of its own
-    # partition; with many, collisions even out and the block number itself is the key.
-    keys = F.array(*[F.lit(v) for v in _partition_keys(spark, tasks)]) if tasks <= _KEYED_BLOCKS else None
     left = user_factors.select(
         F.col("user_idx").cast("int").alias("user_idx"),
         "features",
@@ -262,13 +234,12 @@ def top_k_items(
         item_block_of("item_idx").alias("_ib"),
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)).cast("array<bigint>")).alias("_ub"),
     )
-    # One task per block pair: both sides are hash partitioned by a key that maps block
-    # (ub, ib) to partition ub * item_blocks + ib. The count is fixed because the work is
+    # One task per block pair: block (ub, ib) of both sides goes to partition
+    # ub * item_blocks + ib. The count is fixed because the work is
     # compute bound; adaptive execution must not merge blocks into fewer tasks by byte size.
     def keyed(df: DataFrame) -> DataFrame:
         block = (F.col("_ub") * F.lit(item_blocks) + F.col("_ib")).cast("int")
-        key = block if keys is None else keys[block]
-        return df.withColumn("_key", key).drop("_ub", "_ib").repartition(tasks, "_key")
+        return df.withColumn("_key", block).drop("_ub", "_ib").repartitionById(tasks, F.col("_key"))
 
     winners = (
         keyed(left)

@@ -98,10 +98,7 @@ def test_long_lists_match_brute_force(spark):
         assert [(i, s) for _, i, s in rows] == expected
 
 
-def test_many_block_pairs_use_plain_hashing(spark, monkeypatch):
-    import ratewise.operators.topk as topk_module
-
-    monkeypatch.setattr(topk_module, "_KEYED_BLOCKS", 1)
+def test_many_block_pairs(spark):
     users, items, uf, itf = _factors(spark)
     got = top_k_items(uf, itf, 3, user_block=7, item_block=8).collect()
     want = _brute(users, items, 3)

@@ -38,7 +38,7 @@ def upsert_current_ratings(spark: SparkSession, tables_dir: str, out_dir: str |
     table, checkpoint = _stream_dirs(spark, "current_ratings", out_dir)
     base = updates.base_ratings(inputs.raw(spark, tables_dir))
     feed_stream = streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates"))
-    streams.maintain_current_ratings(feed_stream, base, table, checkpoint)
+    streams.maintain_current_ratings(feed_stream, table, checkpoint)
     return streams.read_current(spark, table, base).select(*updates.CURRENT_COLUMNS)
 
 

@@ -2,8 +2,8 @@
 
 Redelivered copies share ``update_id`` and every value. By default the stream is
 de-duplicated exactly with ``dropDuplicates("update_id")``: the ids seen so far live in the
-streaming state (partitioned over the shuffle partitions and kept in the checkpoint; use
-the RocksDB state store on a cluster), so a copy is dropped however late it arrives and
+streaming state (partitioned over the shuffle partitions, on the executors' disks and kept in
+the checkpoint), so a copy is dropped however late it arrives and
 whatever order the feed comes in. When the feed is known to arrive in ``received_at``
 order within a tolerance, passing ``tolerance`` switches to
 ``dropDuplicatesWithinWatermark``, which forgets ids once no copy can still arrive and
@@ -13,6 +13,8 @@ Exactly-once output without a transactional table format:
 
 * ingestion writes each micro-batch into its own ``batch_id=<n>`` folder with overwrite, so a
   batch replayed after a failure replaces its own earlier attempt;
+* current ratings are stored as each batch's own winners (``batch-<n>``) and merged with the
+  base ratings when read, so a batch writes only the pairs it changes;
 * running aggregates keep their totals in a table versioned by batch (``batch-<n>``); batch n
   reads the newest committed version older than n, adds its own deltas and writes version n.
   Replaying n recomputes the same version, so nothing is counted twice.
@@ -23,7 +25,8 @@ stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +59,28 @@ def _deduplicated(stream: DataFrame, tolerance: str | None) -> DataFrame:
     return stream.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["update_id"])
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB instead of on the executors' heaps,
+    unless the session names a state store. A query resumed from a checkpoint keeps its store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def _run(query_builder, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    with _state_on_disk(SparkSession.active()):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -157,40 +178,29 @@ CURRENT_SCHEMA = (
 
 def maintain_current_ratings(
     stream: DataFrame,
-    base: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     tolerance: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge valid feed updates into the current ratings, one table version per batch.
-
-    `base` (``CURRENT_SCHEMA`` rows, usually the raw ratings' base values) seeds the table
-    when no version exists. Batch n merges its updates into the newest version older than n
-    and writes version n, so a batch replayed after a stop rewrites its own version and the
-    checkpoint resumes after the last applied batch. Each version is a full copy of the
-    current table.
+    """Store the newest valid update per (reviewer, product) of every batch; `read_current`
+    merges them. A batch replayed after a stop rewrites its own folder, and the checkpoint
+    resumes after the last applied batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [b for b in _committed_batches(spark, table_dir) if b < batch_id]
-        if earlier:
-            previous = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_dir}/{_BATCH_PREFIX}{earlier[-1]:012d}")
-        else:
-            previous = base
-        merged = merge_current(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/{_BATCH_PREFIX}{batch_id:012d}")
+        winners = merge_current(batch.sparkSession.createDataFrame([], CURRENT_SCHEMA), batch)
+        winners.write.mode("overwrite").parquet(f"{table_dir}/{_BATCH_PREFIX}{batch_id:012d}")
 
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
 
 
 def read_current(spark: SparkSession, table_dir: str, base: DataFrame) -> DataFrame:
-    """The newest version written by `maintain_current_ratings`, or `base` before any."""
-    if not _committed_batches(spark, table_dir):
-        return base
-    return read_totals(spark, table_dir, CURRENT_SCHEMA)
+    """`base` (``CURRENT_SCHEMA`` rows, usually the raw ratings' base values) overridden by
+    what `maintain_current_ratings` has stored so far."""
+    batches = [f"{table_dir}/{_BATCH_PREFIX}{b:012d}" for b in _committed_batches(spark, table_dir)]
+    return merge_current(base, spark.read.schema(CURRENT_SCHEMA).parquet(*batches)) if batches else base
 
 
 def _valid(stream: DataFrame) -> DataFrame:

@@ -138,10 +138,18 @@ def test_current_ratings_resume_to_the_batch_merge(spark, feed_files, tables_odd
     base = base_ratings(raw)
 
     def job(stream, table, checkpoint):
-        return streams.maintain_current_ratings(stream, base, table, checkpoint)
+        return streams.maintain_current_ratings(stream, table, checkpoint)
 
     a, b = _run_twice(spark, feed_files, job)
     want = [tuple(r) for r in current_ratings(raw, read_table(spark, tables_odd, "rating_updates")).select(*CURRENT_COLUMNS).collect()]
     for table in (a, b):
         got = streams.read_current(spark, table, base).select(*CURRENT_COLUMNS)
         assert_same_rows([tuple(r) for r in got.collect()], want)
+
+
+def test_a_batch_of_current_ratings_writes_only_its_own_pairs(spark, feed_files):
+    out = tempfile.mkdtemp(prefix="ratewise-stream-")
+    streams.maintain_current_ratings(streams.read_feed_stream(spark, _source(feed_files), 1), f"{out}/table", f"{out}/checkpoint")
+    for n, path in enumerate(feed_files):
+        pairs = valid_updates(spark.read.parquet(path)).select("user_id", "asin").distinct().count()
+        assert spark.read.parquet(f"{out}/table/batch-{n:012d}").count() <= pairs

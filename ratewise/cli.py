@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("--tables", required=True, help="folder with one Parquet file or folder per table")
     parser.add_argument("--out", help="output folder or table")
-    parser.add_argument("--model", help="folder with user_factors and item_factors (publishing)")
+    parser.add_argument("--model", help="folder that a training job wrote (publishing, retraining)")
     parser.add_argument("--preset", help="training preset: default, small or large")
     parser.add_argument("--sizes", type=_sizes, help="subset sizes with presets, e.g. 1000:small,1000000:large")
     args = parser.parse_args(argv)
@@ -67,13 +68,20 @@ def main(argv: list[str] | None = None) -> None:
         if name in params and args.out:
             kwargs[name] = args.out
             writes_itself = True
-    if args.model and "model_dir" in params:
-        kwargs["model_dir"] = args.model
+    if "model_dir" in params:
+        if args.model:
+            kwargs["model_dir"] = args.model
+        elif args.out and not writes_itself:  # a job that writes a model and no other table
+            kwargs["model_dir"] = args.out
+            writes_itself = True
     if args.preset and "preset" in params:
         kwargs["preset"] = args.preset
     if args.sizes and "configurations" in params:
         kwargs["configurations"] = args.sizes
 
+    # Training jobs log their holdout error.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("ratewise").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"ratewise-{args.job}").getOrCreate()
     result = job(spark, args.tables, **kwargs)
     if args.out and not writes_itself:

@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from ratewise.operators.encode import encode_ids
 from ratewise.operators.scoring import factor_table
 from ratewise.operators.splitting import label_split
-from ratewise.sources.tables import read_table
+from ratewise.sources.storage import current_version
+from ratewise.sources.tables import has_table, read_table
+
+#: A retrained model's version is complete once this exists in it.
+MODEL_MARKER = "_MODEL/_SUCCESS"
+
+#: The (user_idx, item_idx) pairs that a retrained model has seen, beside its factor tables.
+TRAINED_PAIRS = "rated_pairs"
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ratings_raw")
 
 
-def encoded(spark: SparkSession, tables_dir: str, how: str = "inner", draw_seed: int | None = None) -> DataFrame:
-    """Raw ratings encoded through the stored dictionaries (NULL ratings kept). With
+def encoded(spark: SparkSession, tables_dir: str, how: str = "inner", draw_seed: int | None = None, maps_dir: str | None = None) -> DataFrame:
+    """Raw ratings encoded through the dictionaries of `maps_dir`, or the stored ones (NULL ratings kept). With
     `draw_seed`, each row has a uniform ``draw`` made on the scan, before any join can reorder rows."""
     rows = raw(spark, tables_dir)
     return encode_ids(
         rows if draw_seed is None else rows.withColumn("draw", F.rand(draw_seed)),
-        read_table(spark, tables_dir, "user_index_map"),
-        read_table(spark, tables_dir, "asin_index_map"),
+        read_table(spark, maps_dir or tables_dir, "user_index_map"),
+        read_table(spark, maps_dir or tables_dir, "asin_index_map"),
         how=how,
         carry=() if draw_seed is None else ("draw",),
     )
@@ -47,3 +54,13 @@ def saved_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     users = factor_table(read_table(spark, tables_dir, "user_factors"), "user_index", "user_idx")
     items = factor_table(read_table(spark, tables_dir, "item_factors"), "item_index", "item_idx")
     return users, items
+
+
+def model_folders(spark: SparkSession, tables_dir: str, model_dir: str | None) -> tuple[str, str]:
+    """(folder of the factor tables, folder of their dictionaries). `model_dir` may hold one
+    model or versions of a retrained one, of which the newest complete one counts; a model
+    without dictionaries of its own uses those of `tables_dir`."""
+    if model_dir is None:
+        return tables_dir, tables_dir
+    model = current_version(spark, model_dir, marker=MODEL_MARKER) or model_dir
+    return model, model if has_table(spark, model, "user_index_map") else tables_dir

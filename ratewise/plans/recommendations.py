@@ -116,17 +116,21 @@ def publish_recommendations(
 ) -> DataFrame:
     """Nightly snapshot: three unrated products per reviewer with original ids and names.
 
-    `model_dir` holds the saved ``user_factors`` and ``item_factors`` tables (default: the
-    input folder); the result is a new version of the snapshot table `table_dir`.
+    `model_dir` is what a training job saved (default: the model in the input folder). A
+    retrained model brings its own dictionaries and the pairs it was trained on, which count as
+    rated. The result is a new version of the snapshot table `table_dir`.
     """
-    model = model_dir or tables_dir
+    model, maps = inputs.model_folders(spark, tables_dir, model_dir)
     users, items = inputs.saved_model(spark, model)
-    user_map = read_table(spark, tables_dir, "user_index_map").where(F.col("user_id").isNotNull())
-    item_map = read_table(spark, tables_dir, "asin_index_map")
+    user_map = read_table(spark, maps, "user_index_map").where(F.col("user_id").isNotNull())
+    item_map = read_table(spark, maps, "asin_index_map")
+    rated = topk.rated_pairs(inputs.encoded(spark, tables_dir, maps_dir=maps))
+    if maps != tables_dir:
+        rated = rated.unionByName(spark.read.parquet(f"{maps}/{inputs.TRAINED_PAIRS}"))
     served = users.join(
         user_map.select(F.col("user_index").cast("int").alias("user_idx")).distinct(), "user_idx", "left_semi"
     )
-    recs = topk.recommend_unrated(served, items, _rated(spark, tables_dir), TOP_K)
+    recs = topk.recommend_unrated(served, items, rated, TOP_K)
     decoded = (
         recs.join(user_map.select(F.col("user_index").cast("int").alias("user_idx"), "user_id"), "user_idx")
         .join(item_map.select(F.col("item_index").cast("int").alias("item_idx"), "asin"), "item_idx", "left")
@@ -153,7 +157,7 @@ def refresh_recs_for_updated_users(
     feed = read_table(spark, tables_dir, "rating_updates").select("user_id", "asin", F.col("rating").cast("string"))
     feed_pairs = encode_ids(feed, user_map, item_map, how="left")
     touched = feed_pairs.where(F.col("user_idx").isNotNull()).select("user_idx").distinct()
-    rated = topk.rated_pairs(inputs.encoded(spark, tables_dir)).unionByName(topk.rated_pairs(feed_pairs))
+    rated = _rated(spark, tables_dir).join(touched, "user_idx", "left_semi").unionByName(topk.rated_pairs(feed_pairs))
     served = users.join(touched, "user_idx", "left_semi")
     fresh = topk.recommend_unrated(served, items, rated, TOP_K)
     table = table_dir or job_dir(spark, "recommendations")

@@ -1,4 +1,4 @@
-"""Declared schemas of the project's tables and a reader for a folder of Parquet tables.
+"""Declared schemas of the project's tables and a reader for a folder of Parquet or CSV tables.
 
 Schemas are declared, never inferred, so a malformed file fails loudly instead of changing
 column types downstream, and Parquet scans prune to the selected columns.
@@ -18,6 +18,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ratewise.sources.csv import read_csv_header
+from ratewise.sources.storage import filesystem
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -65,6 +68,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    """Whether the folder holds `name` as Parquet."""
+    hpath, fs = filesystem(spark, table_path(tables_dir, name))
+    return fs.exists(hpath)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table `name` from a folder holding one Parquet file or folder per table."""
+    """Read table `name` from a folder holding one Parquet file or folder per table, or a CSV
+    file or folder (``<name>.csv``, with a header line) where there is no Parquet one."""
+    if not has_table(spark, tables_dir, name):
+        path = f"{tables_dir.rstrip('/')}/{name}.csv"
+        hpath, fs = filesystem(spark, path)
+        if fs.exists(hpath):
+            return read_csv_header(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

@@ -5,6 +5,12 @@ from __future__ import annotations
 import tempfile
 
 from ratewise import cli
+from ratewise.operators.updates import valid_updates
+from ratewise.plans import inputs
+from ratewise.sources.csv import write_csv
+from ratewise.sources.storage import read_snapshot
+from ratewise.sources.tables import read_table
+from tests.compare import assert_same_rows
 
 
 def test_every_listed_job_is_runnable_by_name():
@@ -21,3 +27,31 @@ def test_cli_writes_a_report(spark, tables_small):
 
 def test_sizes_option_parses_configurations():
     assert cli._sizes("1000:small,1000000:large") == [(1000, "small"), (1_000_000, "large")]
+
+
+def test_a_retrained_model_is_published_with_its_own_dictionaries(spark, tables_small):
+    out = tempfile.mkdtemp(prefix="ratewise-cli-")
+    cli.main(["retrain_with_updates", "--tables", tables_small, "--out", f"{out}/model"])
+    cli.main(["publish_recommendations", "--tables", tables_small, "--model", f"{out}/model", "--out", f"{out}/recommendations"])
+    lists = read_snapshot(spark, f"{out}/recommendations")
+    new = valid_updates(read_table(spark, tables_small, "rating_updates")).join(
+        read_table(spark, tables_small, "user_index_map"), "user_id", "left_anti"
+    )
+    missing = new.join(inputs.raw(spark, tables_small), "user_id", "left_anti").join(lists, "user_id", "left_anti")
+    assert new.count() > 0 and missing.count() == 0
+    feed = valid_updates(read_table(spark, tables_small, "rating_updates"))
+    assert lists.join(feed, ["user_id", "asin"], "left_semi").count() == 0
+
+
+def test_a_trained_model_is_published(spark, tables_small):
+    out = tempfile.mkdtemp(prefix="ratewise-cli-")
+    cli.main(["train_als_model", "--tables", tables_small, "--out", f"{out}/model"])
+    cli.main(["publish_recommendations", "--tables", tables_small, "--model", f"{out}/model", "--out", f"{out}/recommendations"])
+    assert read_snapshot(spark, f"{out}/recommendations").count() > 0
+
+
+def test_jobs_read_csv_tables(spark, tables_small):
+    folder = tempfile.mkdtemp(prefix="ratewise-csv-")
+    write_csv(inputs.raw(spark, tables_small), f"{folder}/ratings_raw.csv", header=True)
+    count = cli.jobs()["rating_histogram"]
+    assert_same_rows(*([tuple(r) for r in count(spark, t).collect()] for t in (folder, tables_small)))

@@ -85,8 +85,19 @@ class SubwordModel:
         return 1 / (1 + np.exp(-(_soft_maximum(logits, doc_words)[0] + self.offset)))
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float = 0.25) -> SubwordModel:
-    """Fit embeddings and softmax layer by Adam on all given documents at once."""
+@dataclass
+class ConstantModel:
+    """The same score for every text, for labels that do not tell texts apart."""
+
+    value: float
+
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.full(len(offsets) - 1, self.value)
+
+
+def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float = 0.25) -> SubwordModel | ConstantModel:
+    """Fit embeddings and softmax layer by Adam on all given documents at once. Without words or
+    without labels of both classes, the score is the share of toxic labels, drawn towards a half."""
     rng = np.random.default_rng(7)
     ids, vocabulary, grams, doc_ends = [], {}, [], [0]
     for _, _, data, offsets in blocks(pa.array(texts, pa.string())):
@@ -100,8 +111,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float =
                 ids.append(vocabulary[h])
             doc_ends.append(len(ids))
     if not ids or len(set(labels.tolist())) < 2:
-        share = float(np.mean(labels)) if len(labels) else 0.5
-        return SubwordModel(np.zeros(BUCKETS, np.float32), 0.0, float(np.log((share + 0.01) / (1.01 - share))))
+        return ConstantModel(float((labels.sum() + 1) / (len(labels) + 2)))
     word, doc_bounds = np.array(ids), np.array(doc_ends)
     gram_bounds = np.cumsum([0, *map(len, grams)])
     flat = np.concatenate(grams)
@@ -137,12 +147,12 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float =
     return SubwordModel(weights, float(constants[0]), float(constants[1]))
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> SubwordModel:
+def fit(docs: DataFrame, labels: DataFrame) -> SubwordModel | ConstantModel:
     """A model from those `docs` that `labels` (doc_id, toxic) marks."""
     return train(*labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS))
 
 
-def _scored(docs: DataFrame, model: SubwordModel, name: str, keep: tuple[str, ...]) -> DataFrame:
+def _scored(docs: DataFrame, model: SubwordModel | ConstantModel, name: str, keep: tuple[str, ...]) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         scores = np.concatenate([model.score(data, offsets) for _, _, data, offsets in blocks(texts)])
         return [pa.array(scores.astype(np.float64))]
@@ -150,11 +160,11 @@ def _scored(docs: DataFrame, model: SubwordModel, name: str, keep: tuple[str, ..
     return per_document(docs, compute, f"{name} double", keep)
 
 
-def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
+def score(docs: DataFrame, model: SubwordModel | ConstantModel) -> DataFrame:
     """``doc_id, score`` of every row: the probability of being toxic."""
     return _scored(docs, model, "score", ("doc_id",))
 
 
-def keep_clean(docs: DataFrame, model: SubwordModel) -> DataFrame:
+def keep_clean(docs: DataFrame, model: SubwordModel | ConstantModel) -> DataFrame:
     """The rows of `docs` that are not predicted toxic, with their columns as they were."""
     return _scored(docs, model, "_toxicity", tuple(docs.columns)).where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)

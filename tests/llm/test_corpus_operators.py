@@ -204,6 +204,14 @@ def test_toxicity_finds_unseen_misspellings(docs):
     assert toxicity.score(docs, model).where("score is null or score < 0 or score > 1").count() == 0
 
 
+@pytest.mark.parametrize("toxic", [None, 0, 1])
+def test_toxicity_is_constant_without_labels_of_both_classes(spark, docs, texts, toxic):
+    labels = spark.createDataFrame([(i, toxic) for i in range(12)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    assert toxicity.score(docs, model).select("score").distinct().count() == 1
+    assert toxicity.keep_clean(docs, model).count() == (0 if toxic else len(texts))
+
+
 def test_quality_network_separates_junk(spark, none):
     good = [prose(i, 80) for i in range(120)]
     bad = [" ".join(f"{w} |" for w in prose(1000 + i, 60).split()) for i in range(120)]

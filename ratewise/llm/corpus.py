@@ -8,6 +8,7 @@ holds whole documents: about `BLOCK_BYTES` of them, or a single longer one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -154,22 +155,24 @@ def stretch_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, chars: int) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels for training: `rows` of each class at most, the same ones on every run,
-    cut off at `chars` characters in all. Rows without a label are ignored."""
+    """Texts and 0/1 labels for training: `rows` of each class at most and `chars` characters in all,
+    the same ones on every run. Rows without a label are ignored.
+
+    The classes take turns. Texts longer than a hundredth of `chars` come after all others of their
+    class, and one that no longer fits is passed over, so long texts do not shut out the rest. A text
+    gives its first ``chars / 2`` characters at most, so there is always room for one of each class."""
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    # Ids are chosen first, so that texts are read and sent only for the sample.
     order = F.xxhash64("doc_id")
-    ids = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = None
-    for value in (0, 1):
-        part = ids.where(F.col("label") == value).orderBy(order, "doc_id").limit(rows)
-        chosen = part if chosen is None else chosen.unionAll(part)
-    picked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts, marks, used = [], [], 0
-    for row in picked.orderBy(order, "doc_id").toLocalIterator():
-        used += len(row["text"])
-        if used > chars:
-            break
-        texts.append(row["text"])
-        marks.append(row["label"])
-    return texts, np.array(marks, np.float32)
+    texts = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, chars // 2).alias("text"))
+    # Ids and lengths are chosen first, so that texts are sent only for the sample.
+    sizes = texts.select("doc_id", F.length("text").alias("size")).join(known, "doc_id")
+    late = F.greatest("size", F.lit(chars // 100))
+    classes = [sizes.where(F.col("label") == value).orderBy(late, order, "doc_id").limit(rows).collect() for value in (0, 1)]
+    chosen, left = [], chars
+    for row in chain.from_iterable(zip_longest(*classes)):
+        if row and row["size"] <= left:
+            chosen.append(row)
+            left -= row["size"]
+    picked = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, sizes.schema)), "doc_id")
+    found = picked.orderBy(order, "doc_id").collect()
+    return [row["text"] for row in found], np.array([row["label"] for row in found], np.float32)

@@ -21,7 +21,7 @@ from ratewise.llm import (
     language_model, packing, quality_classifier, quality_rules, repeated_passages, similar_texts, spot_signatures,
     token_files, tokens, toxicity, vocabulary,
 )
-from ratewise.llm.corpus import blocks
+from ratewise.llm.corpus import blocks, labelled_sample
 
 SCHEMA = "doc_id long, text string, source string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -212,6 +212,14 @@ def test_toxicity_is_constant_without_labels_of_both_classes(spark, docs, texts,
     assert toxicity.keep_clean(docs, model).count() == (0 if toxic else len(texts))
 
 
+def test_long_texts_leave_room_for_others_in_the_sample(spark):
+    # Every second text is nearly as long as the whole sample may be; the only one of class 1 is longer.
+    rows = [(i, "x" * (900 if i % 2 else 20), 0) for i in range(60)] + [(60, "y" * 5000, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts, labels = labelled_sample(docs.drop("toxic"), docs.drop("text"), "toxic", 40, 1000)
+    assert labels.sum() == 1 and (labels == 0).sum() == 25 and sum(map(len, texts)) <= 1000
+
+
 def test_quality_network_separates_junk(spark, none):
     good = [prose(i, 80) for i in range(120)]
     bad = [" ".join(f"{w} |" for w in prose(1000 + i, 60).split()) for i in range(120)]

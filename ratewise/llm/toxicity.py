@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import Substrings, blocks, labelled_sample, lower_ascii, per_document, stretch_sums, words
+from ratewise.llm.corpus import Substrings, blocks, labelled_sample, lower_ascii, mix, per_document, stretch_sums, words
 
 #: Labelled documents of each class that training uses, at most, and their total length.
 SAMPLE_ROWS = 1_500
@@ -39,12 +39,17 @@ _LETTER[:128] = [chr(i).isalnum() for i in range(128)]
 
 def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(word hashes, n-gram buckets, bounds of each word's n-grams, bounds of each document's words).
-    The space before and after a word belongs to its n-grams and marks where it begins and ends."""
+    A word counts once in a document, however often it occurs. The space before and after a word
+    belongs to its n-grams and marks where it begins and ends."""
     spaced = np.where(_LETTER[data], lower_ascii(data), np.uint8(32))
     # A space after every document keeps its last word apart from the next one's first.
     text = np.insert(spaced, offsets, np.uint8(32))
     starts, ends, doc_words = words(text, offsets + np.arange(len(offsets)))
     hashes = Substrings(text)
+    found = hashes.hashes(starts, ends)
+    document = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(doc_words))
+    first = np.sort(np.unique(mix(found ^ mix(document + np.uint64(1))), return_index=True)[1])
+    found, starts, ends, doc_words = found[first], starts[first], ends[first], np.searchsorted(first, doc_words)
     grams, owners = [], []
     sizes = ends - starts + 2
     for n in GRAMS:
@@ -61,7 +66,7 @@ def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         first = np.cumsum(count) - count
         flat[np.arange(len(gram)) + np.repeat(filled - first, count)] = gram
         filled += count
-    return hashes.hashes(starts, ends), flat, bounds, doc_words
+    return found, flat, bounds, doc_words
 
 
 def _soft_maximum(logits: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +107,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float =
     ids, vocabulary, grams, doc_ends = [], {}, [], [0]
     for _, _, data, offsets in blocks(pa.array(texts, pa.string())):
         hashes, flat, bounds, doc_words = word_grams(data, offsets)
-        for a, b in zip(doc_words[:-1], doc_words[1:], strict=True):
-            found, first = np.unique(hashes[a:b], return_index=True)  # repeats of a word count once
-            for h, w in zip(found.tolist(), (first + a).tolist(), strict=True):
+        for a, b in zip(doc_words[:-1].tolist(), doc_words[1:].tolist(), strict=True):
+            for w, h in enumerate(hashes[a:b].tolist(), a):
                 if h not in vocabulary:
                     vocabulary[h] = len(vocabulary)
                     grams.append(flat[bounds[w] : bounds[w + 1]].copy())

@@ -199,6 +199,8 @@ def test_toxicity_finds_unseen_misspellings(docs):
     model = toxicity.train(clean + toxic, np.repeat([0.0, 1.0], 150).astype(np.float32))
     assert (_scores(model, [f"{prose_of(2000 + i, 50)} {w}" for i, w in enumerate(["morons", "idiott", "scumbags"])]) > 0.5).all()
     assert (_scores(model, [prose_of(3000 + i, 50) for i in range(50)]) < 0.5).mean() > 0.9
+    once = [prose_of(3000, 50), f"{prose_of(3001, 50)} moron"]
+    assert np.allclose(_scores(model, once), _scores(model, [" ".join([t] * 300) for t in once]))
     kept = toxicity.keep_clean(docs, model)
     assert kept.columns == docs.columns
     assert toxicity.score(docs, model).where("score is null or score < 0 or score > 1").count() == 0

@@ -1,16 +1,18 @@
 """Document fingerprints from spot signatures: what content words follow common words.
 
 Common words such as articles and prepositions occur all over natural text but rarely in page
-furniture. Each run of them is an anchor, and the chain of content words that follows it is one
-signature. A document's fingerprint is the set of its chains, each as a 32-bit hash, so it does not
+furniture. Each run of them is an anchor, as is the start of the text, and the chain of content words
+that follows it is one signature. A long stretch without anchors, such as a list or a table, gives further
+chains, one for every few words. Their own hashes choose them, so words added before them do not
+matter. A document's fingerprint is the set of its chains, each as a 32-bit hash, so it does not
 depend on layout, case or punctuation, and an edit changes only the chains it touches.
 
 Two fingerprints are compared by the Jaccard similarity of the sets. Sets whose sizes differ too much
 cannot be similar, so `similar_to` only compares documents of neighbouring size classes that share
 one of the few chains which any similar pair must share.
 
-Everything is a Spark SQL expression. A null text counts as an empty one; a text without any chain
-is represented by its words, and one without words by the empty set, which equals only itself.
+Everything is a Spark SQL expression. A null text counts as an empty one; a text without two content
+words in a row is represented by its words, and one without words by the empty set, which equals only itself.
 """
 
 from __future__ import annotations
@@ -51,12 +53,26 @@ def fingerprint(text: Column) -> Column:
     """The sorted distinct chain hashes of a text, as an array of ints."""
     # Words stand between single spaces, so that one expression finds whole common words.
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _MARKS, " "), F.lit(" "))
-    after = F.split(plain, _ANCHOR)
-    chains = F.transform(F.slice(after, 2, F.greatest(F.size(after) - 1, F.lit(0))), lambda part: F.substring_index(F.btrim(part), " ", CHAIN))
-    chains = F.filter(chains, lambda chain: F.length(chain) - F.length(F.replace(chain, F.lit(" "), F.lit(""))) >= SHORTEST_CHAIN - 1)
-    hashes = lambda parts: F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.hash(part))))
-    words = F.filter(F.split(plain, " "), lambda word: word != "")
-    return F.transform(F.array(chains), lambda found: F.when(F.size(found) > 0, hashes(found)).otherwise(hashes(words)))[0]
+    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
+
+    def first_chains(parts: Column) -> Column:
+        chains = F.transform(parts, lambda part: F.substring_index(part, " ", CHAIN))
+        return F.transform(F.filter(chains, lambda chain: spaces(chain) >= SHORTEST_CHAIN - 1), lambda chain: F.hash(chain))
+
+    def further_chains(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - CHAIN)
+        hashes = F.transform(starts, lambda i: F.hash(*[F.get(words, i + k) for k in range(CHAIN)]))
+        return F.filter(hashes, lambda h: F.pmod(h, F.lit(CHAIN)) == 0)
+
+    def all_chains(parts: Column) -> Column:
+        long = F.transform(F.filter(parts, lambda part: spaces(part) >= CHAIN), lambda part: F.split(part, " "))
+        return F.concat(first_chains(parts), F.flatten(F.transform(long, further_chains)))
+
+    parts = F.transform(F.split(plain, _ANCHOR), lambda part: F.btrim(part))
+    chains = F.transform(F.array(parts), all_chains)[0]
+    words = F.transform(F.filter(F.split(plain, " "), lambda word: word != ""), lambda word: F.hash(word))
+    found = F.transform(F.array(chains), lambda found: F.when(F.size(found) > 0, found).otherwise(words))[0]
+    return F.array_sort(F.array_distinct(found))
 
 
 def as_text(signatures: Column) -> Column:

@@ -150,6 +150,18 @@ def test_fingerprints(spark, docs, texts):
     assert [r[0] for r in alike.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0]
 
 
+def test_fingerprints_of_lists_survive_an_edit(spark):
+    """Texts with one common word or none: the last quarter is replaced and a word added near the start."""
+    rows = []
+    for seed in range(20):
+        items = [f"item{random.Random(1000 * seed + i).random()}"[:12].replace(".", "") for i in range(400)]
+        items[200] = "the" if seed % 2 else items[200]
+        rows.append((" ".join(items), " ".join([*items[:5], "added", *items[5:300], *(f"new{seed}x{i}" for i in range(100))])))
+    pairs = spark.createDataFrame(rows, "a string, b string").select(*[spot_signatures.fingerprint(F.col(c)).alias(c) for c in "ab"])
+    found = pairs.select(F.size("a"), spot_signatures.likeness(F.col("a"), F.col("b"))).collect()
+    assert all(size > 80 and alike > 0.4 for size, alike in found)
+
+
 def test_similar_groups_match_all_pairs(docs, none, texts):
     sets = {}
     for doc_id, text in texts.items():

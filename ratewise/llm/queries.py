@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import language_model, packing, quality_classifier, quality_rules, repeated_passages, similar_texts, token_files, tokens, toxicity
+from ratewise.llm import exact_search, language_model, packing, quality_classifier, quality_rules, repeated_passages, similar_texts, token_files, tokens, toxicity
 from ratewise.llm.corpus import held_out, read_documents
 from ratewise.sources.storage import job_dir
 
@@ -103,3 +103,12 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_texts.similar_groups(read_documents(spark, tables_dir))
+
+
+def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    usable = table.where(F.forall("embedding", finite))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return exact_search.nearest(usable.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)

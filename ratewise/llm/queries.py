@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import exact_search, language_model, packing, quality_classifier, quality_rules, repeated_passages, similar_texts, token_files, tokens, toxicity
+from ratewise.llm import exact_search, language_model, packing, quality_classifier, quality_rules, repeated_passages, similar_texts, token_alignment, token_files, tokens, toxicity
 from ratewise.llm.corpus import held_out, read_documents
 from ratewise.sources.storage import job_dir
 
@@ -112,3 +112,8 @@ def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = table.where(F.forall("embedding", finite))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return exact_search.nearest(usable.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how common that is in the corpus."""
+    return token_alignment.align(read_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"))

@@ -49,7 +49,10 @@ RADIX = 16
 HELD_RECORDS, FRAME, MERGED_RUNS = 1 << 21, 1 << 17, 64
 
 #: Chunks a worker remembers; beyond it the memory starts anew, which only costs time.
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 300_000
+
+#: New chunks encoded as one text.
+CHUNKS_AT_ONCE = 5_000
 
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -80,6 +83,8 @@ class Aligner:
             byte = _BYTE_PIECE.fullmatch(piece)
             self.b_bytes.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.names = {mark: np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;"}
         self._forget()
 
     def _forget(self) -> None:
@@ -89,23 +94,38 @@ class Aligner:
         self.numbers = np.zeros((0, 4), np.int64)
         self.pairs, self.weights, self.bounds = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def _encoded(self, chunks: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Both sides' ids of each chunk, which begins with a space; none if they do not spell it."""
-        pieces = self.b.encode([c[1:] for c in chunks], num_threads=1)
-        for text, b in zip(chunks, pieces, strict=True):
-            a = [i for part in parts(text) for i in self.a.encode_ordinary(part)]
-            b = b or [self.space]
-            spelt = text.encode()
-            whole = b"".join([self.b_bytes[i] for i in b]) == spelt == b"".join([self.a_bytes[i] for i in a])
-            yield (a, b) if whole else ([], [])
+    def _encoded(self, text: str) -> tuple[list[int], list[int]]:
+        """Both sides' ids of a text that begins with a space; none if they do not spell it."""
+        a = [i for part in parts(text) for i in self.a.encode_ordinary(part)]
+        b = self.b.encode(text[1:]) or [self.space]
+        spelt = text.encode()
+        whole = b"".join([self.b_bytes[i] for i in b]) == spelt == b"".join([self.a_bytes[i] for i in a])
+        return (a, b) if whole else ([], [])
 
     def _learn(self, chunks: list[str]) -> None:
-        rows_a, rows_b = zip(*self._encoded(chunks), strict=True)
-        a, b = (np.fromiter(chain.from_iterable(rows), np.int64) for rows in (rows_a, rows_b))
+        # Chunks that end in white space are encoded alone, all others as one text, whose tokens end with them.
+        alone = [c for c in chunks if c[-1].isspace() or "▁" in c]
+        rest = list(set(chunks).difference(alone))
+        joined, sides, sizes = [], [], []
+        for first in range(0, len(rest), CHUNKS_AT_ONCE):
+            some = rest[first : first + CHUNKS_AT_ONCE]
+            ends = np.cumsum([0, *[len(c.encode()) for c in some]])
+            a, b = map(np.array, self._encoded("".join(some)))
+            if not len(a):  # one of them cannot be spelt, the others can
+                alone += some
+                continue
+            joined += some
+            sides.append((a, b))
+            sizes.append([np.diff(np.searchsorted(np.cumsum(size[ids]), ends, "right")) for ids, size in ((a, self.a_sizes), (b, self.b_sizes))])
+        for text in alone:
+            sides.append(self._encoded(text))
+            sizes.append([[len(ids)] for ids in sides[-1]])
+        chunks = joined + alone
+        a, b = (np.concatenate(side).astype(np.int64) for side in zip(*sides, strict=True))
+        chunk_a, chunk_b = (np.concatenate([[0], np.cumsum(np.concatenate(side))]).astype(np.int64) for side in zip(*sizes, strict=True))
         ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        chunk_a, chunk_b = (np.cumsum([0, *map(len, rows)]) for rows in (rows_a, rows_b))
         groups = np.concatenate([[0], np.searchsorted(cuts, np.concatenate([[0], ends_a])[chunk_a[1:]], "right")])
 
         # Distinct ids of each group with their numbers, then all pairs of them.
@@ -120,21 +140,20 @@ class Aligner:
 
         numbers = np.stack([np.diff(chunk_a), np.diff(chunk_b), np.diff(groups), stretch_sums(weights, bounds)], 1)
         self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks)), strict=True))
-        self.written += self._writing(a, b, np.searchsorted(group_a, np.arange(len(cuts) + 1)), np.searchsorted(group_b, np.arange(len(cuts) + 1)), groups)
+        self.written += self._writing(a, b, group_a, group_b, chunk_a + chunk_b)
         self.spelt = np.concatenate([self.spelt, np.diff(chunk_a) > 0])
         self.numbers = np.concatenate([self.numbers, numbers])
         self.pairs, self.weights = np.concatenate([self.pairs, pairs]), np.concatenate([self.weights, weights])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
 
-    @staticmethod
-    def _writing(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, groups: np.ndarray) -> list[str]:
-        """The groups of each chunk as text: ids of a side joined by commas, sides by a bar, groups by semicolons."""
-        names_a, names_b, at_a, at_b = list(map(str, a.tolist())), list(map(str, b.tolist())), cuts_a.tolist(), cuts_b.tolist()
-        made = [
-            f"{','.join(names_a[i:j])}|{','.join(names_b[k:n])}"
-            for i, j, k, n in zip(at_a[:-1], at_a[1:], at_b[:-1], at_b[1:], strict=True)
-        ]
-        return [";".join(made[i:j]) for i, j in zip(groups[:-1].tolist(), groups[1:].tolist(), strict=True)]
+    def _writing(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The groups of each chunk as text: ids of a side joined by commas, a bar after A and a semicolon after B."""
+        out = np.empty(len(a) + len(b), object)
+        last_a, last_b = (np.diff(g, append=-1) != 0 for g in (group_a, group_b))
+        out[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = np.where(last_a, self.names["|"][a], self.names[","][a])
+        out[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = np.where(last_b, self.names[";"][b], self.names[","][b])
+        tokens, cuts = out.tolist(), bounds.tolist()
+        return ["".join(tokens[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """(counts, digest of the groups) of each text, and (text, pair, links) for its distinct pairs, by text and pair."""
@@ -151,8 +170,8 @@ class Aligner:
         at, bounds = at[np.repeat(whole, np.diff(bounds))], np.concatenate([[0], np.cumsum(sizes)])
         chosen, digests = at.tolist(), []
         for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            groups = ";".join([self.written[c] for c in chosen[i:j]])
-            digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            groups = "".join([self.written[c] for c in chosen[i:j]])
+            digests.append(hashlib.sha256(groups[:-1].encode()).hexdigest() if groups else "")
         places, ends = _index(self.bounds, at)
         span = len(self.a_bytes) * len(self.b_bytes)
         owner = np.repeat(np.arange(len(texts)), np.diff(ends[bounds]))

@@ -2,8 +2,9 @@
 
 Raw ratings arrive as free text ('5', ' 4', '4.5', '2.', 'five', 'NaN', ...). A rating is
 numeric when, after trimming ASCII white space, it is an ASCII decimal number: an optional
-sign, digits, an optional point with optional digits, and an optional exponent. Everything
-else -- including NaN, Infinity, full-width digits and empty text -- parses to NULL.
+sign, at least one digit with at most one point before, between or after the digits, and an
+optional exponent. Everything else -- including NaN, Infinity, full-width digits, a lone point
+and empty text -- parses to NULL.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ ASCII_SPACE = r"[ \t\n\r\x0B\x0C]"
 
 # Whole-text match of an ASCII decimal number surrounded by optional ASCII white space.
 # \z (not $) so that a trailing Unicode line separator cannot slip through.
-DECIMAL_TEXT = r"\A" + ASCII_SPACE + r"*([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)" + ASCII_SPACE + r"*\z"
+DECIMAL_TEXT = r"\A" + ASCII_SPACE + r"*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + ASCII_SPACE + r"*\z"
 
 PLAIN_DIGITS = ("0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
 
@@ -50,6 +51,6 @@ def valid_star(value: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True when a text is NULL, empty or only ASCII white space."""
+    """True when a text is NULL, empty or only white space, of any script."""
     x = _col(c)
     return x.isNull() | x.rlike(BLANK_TEXT)

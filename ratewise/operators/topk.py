@@ -43,6 +43,9 @@ _ARGMAX_ROUNDS = 16
 # Smallest user block worth a matrix product of its own.
 _MIN_USER_BLOCK = 256
 
+# Item vectors sent to user blocks, in bytes, up to which more blocks are made to keep all cores busy.
+_COPIED_BYTES = 16 << 30
+
 _BLOCK_SCHEMA = "user_idx int, item_idx int, score double, rank int"
 
 
@@ -129,6 +132,8 @@ def _block_top_k(left: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     y = np.stack(items["features"].to_numpy()).astype(np.float64)
     x = np.stack(users["features"].to_numpy()).astype(np.float64)
     n_items = len(item_ids)
+    scale = items["_scale"].to_numpy(dtype=np.float64)
+    scaled = not np.isnan(scale).all()
     # Rated pairs as (row, column) positions of this block's score matrix.
     pairs = left[is_pair]
     p_user = pairs["user_idx"].to_numpy(dtype=np.int64)
@@ -142,6 +147,8 @@ def _block_top_k(left: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     parts = []
     for lo in range(0, len(x), step):
         scores = x[lo : lo + step] @ y.T
+        if scaled:
+            scores *= scale
         in_chunk = (p_row >= lo) & (p_row < lo + step)
         scores[p_row[in_chunk] - lo, p_col[in_chunk]] = -np.inf
         rows, cols, vals, rank = _chunk_top(scores, k)
@@ -171,6 +178,13 @@ def single_threaded_blas(spark) -> None:
         env.setdefault(name, "1")
 
 
+def user_block_count(n_users: int, n_items: int, rank: int, cores: int, user_block: int = 1 << 16) -> int:
+    """Blocks into which users are hashed: about two a core, but none under `_MIN_USER_BLOCK` users, and
+    beyond what `user_block` asks for only as long as the items' copies stay below `_COPIED_BYTES`."""
+    affordable = _COPIED_BYTES // (n_items * (4 * rank + 24))
+    return max(math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / _MIN_USER_BLOCK), affordable), 1)
+
+
 def top_k_items(
     user_factors: DataFrame,
     item_factors: DataFrame,
@@ -178,16 +192,17 @@ def top_k_items(
     rated: DataFrame | None = None,
     user_block: int = 1 << 16,
     item_block: int = 1 << 18,
+    scale: str | None = None,
 ) -> DataFrame:
     """``user_idx, item_idx, score, rank`` with the k best items per user.
 
     Every item vector is copied once per user block, so user blocks are large (memory stays
-    bounded because scores are computed a chunk of users at a time); there are always at
-    least about two blocks per core.
+    bounded because scores are computed a chunk of users at a time); see `user_block_count`.
 
     `user_factors` has user_idx, features; `item_factors` has item_idx, features. With
     `rated` (user_idx, item_idx pairs) those pairs are never recommended. Ranks run 1..m
-    per user; m < k only when fewer eligible items exist.
+    per user; m < k only when fewer eligible items exist. `scale` names a column of
+    `item_factors` by which an item's scores are multiplied.
     """
     n_users = user_factors.count()
     n_items = item_factors.count()
@@ -195,9 +210,8 @@ def top_k_items(
     single_threaded_blas(spark)
     if n_users == 0 or n_items == 0:
         return spark.createDataFrame([], "user_idx int, item_idx int, score double, rank int")
-    # Enough user blocks to keep every core busy, but no block under _MIN_USER_BLOCK users.
-    cores = spark.sparkContext.defaultParallelism
-    user_blocks = max(math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / _MIN_USER_BLOCK)))
+    rank = len(item_factors.select("features").first()[0])
+    user_blocks = user_block_count(n_users, n_items, rank, spark.sparkContext.defaultParallelism, user_block)
     item_blocks = max(1, math.ceil(n_items / item_block))
     tasks = user_blocks * item_blocks
 
@@ -231,6 +245,7 @@ def top_k_items(
     items = item_factors.select(
         F.col("item_idx").cast("int").alias("item_idx"),
         "features",
+        (F.col(scale) if scale else F.lit(None)).cast("double").alias("_scale"),
         item_block_of("item_idx").alias("_ib"),
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)).cast("array<bigint>")).alias("_ub"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.operators import updates
 from ratewise.plans import inputs
@@ -48,6 +49,23 @@ def ratings_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
     return current.select(*updates.CURRENT_COLUMNS)
 
 
+def rating_bursts(spark: SparkSession, tables_dir: str, least_updates: int = 3, least_times: float = 5.0) -> DataFrame:
+    """Spells in which a product was rated at least `least_times` as often as usual, to look into campaigns."""
+    spells = updates.rating_spells(updates.valid_updates(_feed(spark, tables_dir)))
+    return spells.where((F.col("n_updates") >= least_updates) & (F.col("times_usual") >= least_times))
+
+
+def model_error_on_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the feed's ratings with the saved model as they stream in; returns its error per month of arrival,
+    which tells when a retrain is due. A stopped run resumes without counting a record twice."""
+    table, checkpoint = _stream_dirs(spark, "model_error", out_dir)
+    users, items = inputs.saved_model(spark, tables_dir)
+    maps = [read_table(spark, tables_dir, name) for name in ("user_index_map", "asin_index_map")]
+    feed_stream = streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates"))
+    streams.maintain_model_error(feed_stream, *maps, users, items, table, checkpoint)
+    return streams.monthly_error(streams.read_totals(spark, table, streams.ERROR_TOTALS, streams.ERROR_KEYS))
+
+
 def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
     root = out_dir or job_dir(spark, name)
     return f"{root}/table", f"{root}/checkpoint"
@@ -64,14 +82,14 @@ def stream_item_rating_stats(spark: SparkSession, tables_dir: str, out_dir: str
     """Run the running per-product statistics stream over the whole feed; return its totals."""
     table, checkpoint = _stream_dirs(spark, "item_rating_stats", out_dir)
     streams.maintain_item_stats(streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint)
-    return streams.item_stats(streams.read_totals(spark, table, streams.ITEM_TOTALS))
+    return streams.item_stats(streams.read_totals(spark, table, streams.ITEM_TOTALS, streams.ITEM_KEYS))
 
 
 def daily_update_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily counts stream (late records update their own day); return its totals."""
     table, checkpoint = _stream_dirs(spark, "daily_update_counts", out_dir)
     streams.count_daily_updates(streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint)
-    return streams.daily_counts(streams.read_totals(spark, table, streams.DAILY_TOTALS))
+    return streams.daily_counts(streams.read_totals(spark, table, streams.DAILY_TOTALS, streams.DAILY_KEYS))
 
 
 def daily_counts_with_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -49,13 +49,20 @@ def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled(spark, tables_dir).where(F.col("split") == "test").drop("split")
 
 
-def saved_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(user vectors ``user_idx, features``, item vectors ``item_idx, features``)."""
-    users = factor_table(read_table(spark, tables_dir, "user_factors"), "user_index", "user_idx")
-    items = factor_table(read_table(spark, tables_dir, "item_factors"), "item_index", "item_idx")
+def saved_model(spark: SparkSession, tables_dir: str, suffix: str = "") -> tuple[DataFrame, DataFrame]:
+    """(user vectors ``user_idx, features``, item vectors ``item_idx, features``). The suffix ``_next`` names the
+    model that is saved but not yet published."""
+    users = factor_table(read_table(spark, tables_dir, f"user_factors{suffix}"), "user_index", "user_idx")
+    items = factor_table(read_table(spark, tables_dir, f"item_factors{suffix}"), "item_index", "item_idx")
     return users, items
 
 
+def product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``asin, product_name``, one row per code: the name of its smallest product number."""
+    catalog = read_table(spark, tables_dir, "product_catalog").where(F.col("asin").isNotNull())
+    return catalog.groupBy("asin").agg(F.min_by("product_name", "product_id").alias("product_name"))
+
+
 def model_folders(spark: SparkSession, tables_dir: str, model_dir: str | None) -> tuple[str, str]:
     """(folder of the factor tables, folder of their dictionaries). `model_dir` may hold one
     model or versions of a retrained one, of which the newest complete one counts; a model

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import scoring, topk
+from ratewise.functions import dot
+from ratewise.operators import bootstrap, dictionary, folding, ranking, scoring, topk, updates
 from ratewise.operators.encode import encode_ids
 from ratewise.plans import inputs
 from ratewise.sources.csv import export_single_csv, read_csv_header
@@ -167,6 +168,87 @@ def refresh_recs_for_updated_users(
     return read_snapshot(spark, table).join(touched, "user_idx", "left_semi")
 
 
+def recommend_for_new_reviewers(spark: SparkSession, tables_dir: str, table_dir: str | None = None, reg: float = 0.1) -> DataFrame:
+    """Three unrated products for every reviewer whom the saved model does not know, between retrains.
+
+    Their vectors are fitted to the saved product vectors from their current ratings. The lists replace
+    these reviewers' rows in the recommendation table; all other rows stay as they are."""
+    users, items = inputs.saved_model(spark, tables_dir)
+    raw, feed = inputs.raw(spark, tables_dir), read_table(spark, tables_dir, "rating_updates")
+    codes = read_table(spark, tables_dir, "asin_index_map").select("asin", F.col("item_index").cast("int").alias("item_idx"))
+    codes = codes.join(items.select("item_idx"), "item_idx", "left_semi")
+    known = read_table(spark, tables_dir, "user_index_map").join(users, F.col("user_index") == F.col("user_idx"), "left_semi")
+    counting = updates.current_ratings(raw, feed).join(codes, "asin").join(known, "user_id", "left_anti")
+    counting = counting.select("user_id", "item_idx", "rating")
+    # The scorer works on integer ids, so new reviewers are numbered for this run.
+    numbers = dictionary.build_dictionary(counting, "user_id", "user_idx")
+    vectors = folding.fold_in(counting.join(numbers, "user_id"), items, reg)
+    pairs = raw.select("user_id", "asin").unionByName(feed.select("user_id", "asin"))
+    rated = pairs.join(numbers, "user_id").join(codes, "asin").select("user_idx", "item_idx")
+    found = topk.recommend_unrated(vectors, items, rated, TOP_K).join(numbers, "user_idx")
+    fresh = found.select("user_id", "item_idx", "score", "rank")
+    table = table_dir or job_dir(spark, "new_reviewer_recommendations")
+    schema = "user_id string, item_idx int, score double, rank int"
+    kept = read_snapshot(spark, table, schema=schema).join(numbers, "user_id", "left_anti")
+    publish_snapshot(kept.unionByName(fresh), table)
+    return read_snapshot(spark, table).join(numbers, "user_id", "left_semi")
+
+
+def _most_similar(items: DataFrame, k: int) -> DataFrame:
+    """``item_idx, similar_item_idx, similarity, rank``: each item's `k` nearest others by the cosine of their
+    vectors; vectors of length zero have none."""
+    length = F.sqrt(dot("features", "features"))
+    measured = items.withColumn("length", length).where("length > 0").withColumn("share", 1 / F.col("length"))
+    asked = measured.select(F.col("item_idx").alias("user_idx"), "features")
+    itself = measured.select(F.col("item_idx").alias("user_idx"), "item_idx")
+    near = topk.top_k_items(asked, measured, k, rated=itself, scale="share")
+    lengths = measured.select(F.col("item_idx").alias("user_idx"), "length")
+    return near.join(lengths, "user_idx").select(
+        F.col("user_idx").alias("item_idx"), F.col("item_idx").alias("similar_item_idx"), (F.col("score") / F.col("length")).alias("similarity"), "rank"
+    )
+
+
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three products most like each modelled product, with codes and names, for product pages."""
+    _, items = inputs.saved_model(spark, tables_dir)
+    codes = read_table(spark, tables_dir, "asin_index_map").select(F.col("item_index").cast("int").alias("item_idx"), "asin")
+    others = codes.join(inputs.product_names(spark, tables_dir), "asin", "left").select(
+        F.col("item_idx").alias("similar_item_idx"), F.col("asin").alias("similar_asin"), F.col("product_name").alias("similar_name")
+    )
+    found = _most_similar(items, TOP_K).join(codes, "item_idx", "left").join(others, "similar_item_idx", "left")
+    return found.select("item_idx", "asin", "similar_item_idx", "similar_asin", "similar_name", "similarity", "rank")
+
+
+def recommendation_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At how many users each place of the top-3 list changes between the published and the next model."""
+    old, new = inputs.saved_model(spark, tables_dir), inputs.saved_model(spark, tables_dir, "_next")
+    users = old[0].select("user_idx").join(new[0].select("user_idx"), "user_idx", "left_semi")
+    lists = [topk.top_k_items(u.join(users, "user_idx", "left_semi"), i, TOP_K) for u, i in (old, new)]
+    return ranking.changed_places(*lists, users, TOP_K)
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: str, liked_from: float = 4.0, liked_to: float = 5.0) -> DataFrame:
+    """The reason for every recommended unrated product: the product most like it among those that the
+    reviewer rated `liked_from` to `liked_to`, with its name; NULL where there is none."""
+    _, items = inputs.saved_model(spark, tables_dir)
+    length = F.sqrt(dot("features", "features"))
+    vectors = items.select("item_idx", "features", length.alias("length")).where("length > 0")
+    liked = topk.rated_pairs(inputs.encoded(spark, tables_dir).where(F.col("rating").between(liked_from, liked_to)))
+    reasons = liked.join(vectors, "item_idx").select(
+        "user_idx", F.col("item_idx").alias("reason_item_idx"), F.col("features").alias("_reason"), F.col("length").alias("_length")
+    )
+    key = ["user_idx", "item_idx", "rank"]
+    recs = recommend_unseen_refill(spark, tables_dir).select(*key)
+    similarity = dot("features", "_reason") / F.col("_length") / F.col("length")
+    # Of equally similar products the one with the smaller index is the reason, hence the minus.
+    best = F.max(F.struct(similarity.alias("similarity"), (-F.col("reason_item_idx")).alias("minus_idx"))).alias("best")
+    found = recs.join(vectors, "item_idx").join(reasons, "user_idx").groupBy(*key).agg(best)
+    codes = read_table(spark, tables_dir, "asin_index_map").select(F.col("item_index").cast("int").alias("reason_item_idx"), "asin")
+    names = codes.join(inputs.product_names(spark, tables_dir), "asin").select("reason_item_idx", F.col("product_name").alias("reason_name"))
+    explained = recs.join(found, key, "left").withColumn("reason_item_idx", -F.col("best.minus_idx"))
+    return explained.join(names, "reason_item_idx", "left").select(*key, "reason_item_idx", "reason_name", F.col("best.similarity").alias("similarity"))
+
+
 # --- evaluation with the saved model ----------------------------------------------------------
 
 
@@ -230,3 +312,27 @@ def per_user_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of predicting the training mean for every test rating."""
     return scoring.mean_baseline(inputs.labelled(spark, tables_dir))
+
+
+def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the model's three suggestions hit the products that reviewers rated in the test part, next to
+    suggesting the most-rated products. Products of the training part are never suggested again."""
+    users, items = inputs.saved_model(spark, tables_dir)
+    pairs = inputs.labelled(spark, tables_dir).select("user_idx", "item_idx", "split").distinct()
+    seen, wanted = (pairs.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    wanted = wanted.join(users.select("user_idx"), "user_idx", "left_semi")
+    asked = users.join(wanted, "user_idx", "left_semi")
+    # Popularity as a model of one dimension: every user has the vector (1), an item its number of raters.
+    raters = seen.groupBy("item_idx").agg(F.count(F.lit(1)).alias("n"))
+    popular = items.select("item_idx").join(raters, "item_idx", "left").select("item_idx", F.array(F.coalesce("n", F.lit(0)).cast("double")).alias("features"))
+    anyone = asked.select("user_idx", F.array(F.lit(1.0)).alias("features"))
+    lists = {
+        "model": topk.recommend_unrated(asked, items, seen, TOP_K),
+        "popular": topk.recommend_unrated(anyone, popular, seen, TOP_K),
+    }
+    return ranking.hit_measures(lists, wanted, TOP_K)
+
+
+def rmse_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's holdout error with a 95 percent confidence interval over reviewers."""
+    return bootstrap.rmse_interval(align_actual_predicted(spark, tables_dir))

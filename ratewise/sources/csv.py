@@ -3,7 +3,8 @@
 Writing keeps every character of a value: Spark's CSV writer trims leading and trailing
 white space by default, which would silently alter padded ids and names, so both trims are
 switched off. Quotes are escaped by doubling (RFC 4180) and values with delimiters, quotes
-or line breaks are quoted; reading back uses multi-line parsing so such values survive. Lines end
+or line breaks are quoted; reading back uses multi-line parsing so such values survive. That takes one
+task per file; with ``multi_line=False`` large files are split, if no value has a line break. Lines end
 with a line feed only, which keeps carriage returns inside values.
 """
 
@@ -28,7 +29,6 @@ _READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "lineSep": "\n",
 }
@@ -48,16 +48,16 @@ def export_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
     write_csv(df.repartition(1), path, header=header)
 
 
-def read_headerless(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_headerless(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read headerless CSV with every field a string, naming columns by position."""
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    return spark.read.schema(schema).options(**_READ_OPTIONS).option("header", "false").csv(path)
+    return spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=multi_line, header=False).csv(path)
 
 
-def read_csv_header(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header line. With `schema` columns are typed as declared (matched by
     header name); without it types are inferred, which costs an extra pass over the data."""
-    reader = spark.read.options(**_READ_OPTIONS).option("header", "true")
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line, header=True)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("enforceSchema", "false").schema(schema).csv(path)

@@ -52,6 +52,9 @@ USER_INDEX_MAP = _schema(("user_id", StringType()), ("user_index", LongType()))
 USER_FACTORS = _schema(("user_index", LongType()), ("features", ArrayType(FloatType())))
 ITEM_FACTORS = _schema(("item_index", LongType()), ("features", ArrayType(FloatType())))
 
+#: Session setting: "true" if no value of its CSV tables has a line break, so that large files are split.
+CSV_ONE_LINE = "ratewise.csv.oneLineRecords"
+
 SCHEMAS: dict[str, StructType] = {
     "ratings_raw": RATINGS_RAW,
     "rating_updates": RATING_UPDATES,
@@ -61,6 +64,8 @@ SCHEMAS: dict[str, StructType] = {
     "user_index_map": USER_INDEX_MAP,
     "user_factors": USER_FACTORS,
     "item_factors": ITEM_FACTORS,
+    "user_factors_next": USER_FACTORS,
+    "item_factors_next": ITEM_FACTORS,
 }
 
 
@@ -81,5 +86,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         path = f"{tables_dir.rstrip('/')}/{name}.csv"
         hpath, fs = filesystem(spark, path)
         if fs.exists(hpath):
-            return read_csv_header(spark, path, SCHEMAS[name])
+            one_line = spark.conf.get(CSV_ONE_LINE, "false") == "true"
+            return read_csv_header(spark, path, SCHEMAS[name], multi_line=not one_line)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

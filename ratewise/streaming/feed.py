@@ -13,11 +13,11 @@ Exactly-once output without a transactional table format:
 
 * ingestion writes each micro-batch into its own ``batch_id=<n>`` folder with overwrite, so a
   batch replayed after a failure replaces its own earlier attempt;
-* current ratings are stored as each batch's own winners (``batch-<n>``) and merged with the
-  base ratings when read, so a batch writes only the pairs it changes;
-* running aggregates keep their totals in a table versioned by batch (``batch-<n>``); batch n
-  reads the newest committed version older than n, adds its own deltas and writes version n.
-  Replaying n recomputes the same version, so nothing is counted twice.
+* current ratings and running totals are stored as each batch's own winners or sums (``batch-<n>``),
+  so a batch writes only what it changes, and are merged when read. Replaying a batch rewrites its own
+  folder, so nothing is counted twice;
+* every `FOLD_BATCHES` batches, all stored so far are merged into one (``folded-<n>``, up to batch n), so
+  readers open a bounded number of folders however long the job has run.
 
 Progress (source offsets and de-duplication state) lives in the checkpoint location, so a
 stopped job resumes where it left off.
@@ -31,7 +31,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from ratewise.functions import dot
 from ratewise.operators.updates import merge_current, update_rejection_reason, utc_day
 from ratewise.sources.storage import filesystem
 from ratewise.sources.tables import RATING_UPDATES
@@ -126,49 +128,63 @@ def read_ingested(spark: SparkSession, table_dir: str, part: str = "clean") -> D
 
 
 # ---------------------------------------------------------------------------------------
-# Running aggregates kept as versioned totals
+# Tables kept as one part per batch
 
 
-def _committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+#: Batches after which all earlier ones are merged into one part.
+FOLD_BATCHES = 100
+_FOLDED_PREFIX = "folded-"
+
+
+def _committed(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
     hpath, fs = filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith(_BATCH_PREFIX):
+        if name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[len(_BATCH_PREFIX):]))
+                out.append(int(name[len(prefix) :]))
     return sorted(out)
 
 
-def _totals_before(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
-    earlier = [b for b in _committed_batches(spark, table_dir) if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/{_BATCH_PREFIX}{earlier[-1]:012d}")
+def _parts(spark: SparkSession, table_dir: str, before: int = 1 << 62) -> list[str]:
+    """Folders that together hold all batches older than `before`."""
+    folded = [n for n in _committed(spark, table_dir, _FOLDED_PREFIX) if n < before][-1:]
+    batches = [n for n in _committed(spark, table_dir, _BATCH_PREFIX) if n < before and (not folded or n > folded[0])]
+    names = [f"{_FOLDED_PREFIX}{n:012d}" for n in folded] + [f"{_BATCH_PREFIX}{n:012d}" for n in batches]
+    return [f"{table_dir}/{name}" for name in names]
 
 
-def read_totals(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The newest committed totals of a running aggregate."""
-    return _totals_before(spark, table_dir, 1 << 62, schema)
+def _write_part(rows: DataFrame, table_dir: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store the rows of one batch; every `FOLD_BATCHES` batches also `merge` all parts into one."""
+    path = f"{table_dir}/{_BATCH_PREFIX}{batch_id:012d}"
+    rows.write.mode("overwrite").parquet(path)
+    if (batch_id + 1) % FOLD_BATCHES == 0:
+        spark = rows.sparkSession
+        stored = spark.read.schema(schema).parquet(path, *_parts(spark, table_dir, batch_id))
+        merge(stored).write.mode("overwrite").parquet(f"{table_dir}/{_FOLDED_PREFIX}{batch_id:012d}")
 
 
-def _merge_totals(
-    table_dir: str,
-    keys: Sequence[str],
-    schema: str,
-    deltas: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _totals_before(spark, table_dir, batch_id, schema)
-        merged = combine(previous.unionByName(deltas(batch)).groupBy(*keys))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/{_BATCH_PREFIX}{batch_id:012d}")
+def _added_up(rows: DataFrame, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Totals per key: the latest time of timestamp columns, the sum of all others."""
+    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema) if f.name not in keys}
+    totals = [(F.max(c) if kind == "timestamp" else F.sum(c)).cast(kind).alias(c) for c, kind in types.items()]
+    return rows.groupBy(*keys).agg(*totals)
 
-    return write_batch
+
+def read_totals(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The totals of a running aggregate over all committed batches."""
+    parts = _parts(spark, table_dir)
+    return _added_up(spark.read.schema(schema).parquet(*parts), schema, keys) if parts else spark.createDataFrame([], schema)
+
+
+def _store_totals(table_dir: str, schema: str, keys: Sequence[str], rows_of: Callable[[DataFrame], DataFrame]):
+    """A batch writer that adds up what `rows_of` makes of each record."""
+    merge = lambda rows: _added_up(rows, schema, keys)
+    return lambda batch, batch_id: _write_part(merge(rows_of(batch)), table_dir, batch_id, schema, merge)
 
 
 CURRENT_SCHEMA = (
@@ -189,8 +205,8 @@ def maintain_current_ratings(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = merge_current(batch.sparkSession.createDataFrame([], CURRENT_SCHEMA), batch)
-        winners.write.mode("overwrite").parquet(f"{table_dir}/{_BATCH_PREFIX}{batch_id:012d}")
+        newest = lambda rows: merge_current(batch.sparkSession.createDataFrame([], CURRENT_SCHEMA), rows)
+        _write_part(newest(batch), table_dir, batch_id, CURRENT_SCHEMA, newest)
 
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(write_batch), checkpoint_dir, available_now)
@@ -199,15 +215,15 @@ def maintain_current_ratings(
 def read_current(spark: SparkSession, table_dir: str, base: DataFrame) -> DataFrame:
     """`base` (``CURRENT_SCHEMA`` rows, usually the raw ratings' base values) overridden by
     what `maintain_current_ratings` has stored so far."""
-    batches = [f"{table_dir}/{_BATCH_PREFIX}{b:012d}" for b in _committed_batches(spark, table_dir)]
-    return merge_current(base, spark.read.schema(CURRENT_SCHEMA).parquet(*batches)) if batches else base
+    parts = _parts(spark, table_dir)
+    return merge_current(base, spark.read.schema(CURRENT_SCHEMA).parquet(*parts)) if parts else base
 
 
 def _valid(stream: DataFrame) -> DataFrame:
     return stream.where(update_rejection_reason().isNull())
 
 
-ITEM_TOTALS = "asin string, n_updates long, rating_sum long, last_rated_at timestamp"
+ITEM_TOTALS, ITEM_KEYS = "asin string, n_updates long, rating_sum long, last_rated_at timestamp", ["asin"]
 
 
 def maintain_item_stats(
@@ -215,21 +231,11 @@ def maintain_item_stats(
 ) -> StreamingQuery:
     """Running per-product update count, rating sum and latest rating time."""
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("asin").agg(
-            F.count(F.lit(1)).alias("n_updates"),
-            F.sum(F.col("rating").cast("long")).alias("rating_sum"),
-            F.max("rated_at").alias("last_rated_at"),
-        )
+    def rows_of(batch: DataFrame) -> DataFrame:
+        one = F.lit(1).alias("n_updates")
+        return batch.select("asin", one, F.col("rating").alias("rating_sum"), F.col("rated_at").alias("last_rated_at"))
 
-    def combine(grouped) -> DataFrame:
-        return grouped.agg(
-            F.sum("n_updates").cast("long").alias("n_updates"),
-            F.sum("rating_sum").cast("long").alias("rating_sum"),
-            F.max("last_rated_at").alias("last_rated_at"),
-        )
-
-    writer = _merge_totals(table_dir, ["asin"], ITEM_TOTALS, deltas, combine)
+    writer = _store_totals(table_dir, ITEM_TOTALS, ITEM_KEYS, rows_of)
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(writer), checkpoint_dir, available_now)
 
@@ -240,7 +246,7 @@ def item_stats(totals: DataFrame) -> DataFrame:
     )
 
 
-DAILY_TOTALS = "day date, source string, n_updates long, rating_sum long"
+DAILY_TOTALS, DAILY_KEYS = "day date, source string, n_updates long, rating_sum long", ["day", "source"]
 
 
 def count_daily_updates(
@@ -248,18 +254,10 @@ def count_daily_updates(
 ) -> StreamingQuery:
     """Valid updates per (UTC day of rated_at, source); a late record adds to its own day."""
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(utc_day("rated_at").alias("day"), "source").agg(
-            F.count(F.lit(1)).alias("n_updates"), F.sum(F.col("rating").cast("long")).alias("rating_sum")
-        )
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return batch.select(utc_day("rated_at").alias("day"), "source", F.lit(1).alias("n_updates"), F.col("rating").alias("rating_sum"))
 
-    def combine(grouped) -> DataFrame:
-        return grouped.agg(
-            F.sum("n_updates").cast("long").alias("n_updates"),
-            F.sum("rating_sum").cast("long").alias("rating_sum"),
-        )
-
-    writer = _merge_totals(table_dir, ["day", "source"], DAILY_TOTALS, deltas, combine)
+    writer = _store_totals(table_dir, DAILY_TOTALS, DAILY_KEYS, rows_of)
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(writer), checkpoint_dir, available_now)
 
@@ -268,6 +266,46 @@ def daily_counts(totals: DataFrame) -> DataFrame:
     return totals.select("day", "source", "n_updates", (F.col("rating_sum") / F.col("n_updates")).alias("avg_rating"))
 
 
+ERROR_TOTALS, ERROR_KEYS = "month date, n_updates long, n_scored long, squares double", ["month"]
+
+
+def maintain_model_error(
+    stream: DataFrame,
+    user_map: DataFrame,
+    item_map: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    tolerance: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Running squared error of a model over the valid updates, per month of arrival.
+
+    The maps and factor tables are read anew for each batch and joined by key, so the stream keeps no
+    copy of the model in its state. An update whose user or product the model does not know is
+    counted, but not scored."""
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        users = user_map.join(user_factors, F.col("user_index") == F.col("user_idx")).select("user_id", F.col("features").alias("_user"))
+        items = item_map.join(item_factors, F.col("item_index") == F.col("item_idx")).select("asin", F.col("features").alias("_item"))
+        miss = F.col("rating") - dot("_user", "_item")
+        return batch.join(users, "user_id", "left").join(items, "asin", "left").select(
+            F.trunc(utc_day("received_at"), "month").alias("month"),
+            F.lit(1).alias("n_updates"),
+            miss.isNotNull().cast("int").alias("n_scored"),
+            (miss * miss).alias("squares"),
+        )
+
+    writer = _store_totals(table_dir, ERROR_TOTALS, ERROR_KEYS, rows_of)
+    source = _valid(_deduplicated(stream, tolerance))
+    return _run(source.writeStream.foreachBatch(writer), checkpoint_dir, available_now)
+
+
+def monthly_error(totals: DataFrame) -> DataFrame:
+    return totals.select("month", "n_updates", "n_scored", F.when(F.col("n_scored") > 0, F.sqrt(F.col("squares") / F.col("n_scored"))).alias("rmse"))
+
+
 def count_daily_updates_with_watermark(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, lateness: str = "2 days", available_now: bool = True
 ) -> StreamingQuery:

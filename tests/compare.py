@@ -18,6 +18,8 @@ TABLES = [
     "user_index_map",
     "user_factors",
     "item_factors",
+    "user_factors_next",
+    "item_factors_next",
 ]
 
 

@@ -63,7 +63,7 @@ def model_error_on_feed(spark: SparkSession, tables_dir: str, out_dir: str | Non
     maps = [read_table(spark, tables_dir, name) for name in ("user_index_map", "asin_index_map")]
     feed_stream = streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates"))
     streams.maintain_model_error(feed_stream, *maps, users, items, table, checkpoint)
-    return streams.monthly_error(streams.read_totals(spark, table, streams.ERROR_TOTALS, streams.ERROR_KEYS))
+    return streams.monthly_error(streams.read_totals(spark, table, streams.ERROR_TOTALS))
 
 
 def _stream_dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -82,14 +82,14 @@ def stream_item_rating_stats(spark: SparkSession, tables_dir: str, out_dir: str
     """Run the running per-product statistics stream over the whole feed; return its totals."""
     table, checkpoint = _stream_dirs(spark, "item_rating_stats", out_dir)
     streams.maintain_item_stats(streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint)
-    return streams.item_stats(streams.read_totals(spark, table, streams.ITEM_TOTALS, streams.ITEM_KEYS))
+    return streams.item_stats(streams.read_totals(spark, table, streams.ITEM_TOTALS))
 
 
 def daily_update_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily counts stream (late records update their own day); return its totals."""
     table, checkpoint = _stream_dirs(spark, "daily_update_counts", out_dir)
     streams.count_daily_updates(streams.read_feed_stream(spark, table_path(tables_dir, "rating_updates")), table, checkpoint)
-    return streams.daily_counts(streams.read_totals(spark, table, streams.DAILY_TOTALS, streams.DAILY_KEYS))
+    return streams.daily_counts(streams.read_totals(spark, table, streams.DAILY_TOTALS))
 
 
 def daily_counts_with_watermark(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

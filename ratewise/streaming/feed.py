@@ -25,8 +25,9 @@ stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,23 +169,29 @@ def _write_part(rows: DataFrame, table_dir: str, batch_id: int, schema: str, mer
         merge(stored).write.mode("overwrite").parquet(f"{table_dir}/{_FOLDED_PREFIX}{batch_id:012d}")
 
 
-def _added_up(rows: DataFrame, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Totals per key: the latest time of timestamp columns, the sum of all others."""
-    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema) if f.name not in keys}
-    totals = [(F.max(c) if kind == "timestamp" else F.sum(c)).cast(kind).alias(c) for c, kind in types.items()]
-    return rows.groupBy(*keys).agg(*totals)
+@dataclass(frozen=True)
+class Totals:
+    """A running aggregate: its columns, and which of them are keys."""
 
+    schema: str
+    keys: tuple[str, ...]
 
-def read_totals(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    def add_up(self, rows: DataFrame) -> DataFrame:
+        """Totals per key: the latest time of timestamp columns, the sum of all others."""
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(self.schema) if f.name not in self.keys}
+        totals = [(F.max(c) if kind == "timestamp" else F.sum(c)).cast(kind).alias(c) for c, kind in types.items()]
+        return rows.groupBy(*self.keys).agg(*totals)
+
+
+def read_totals(spark: SparkSession, table_dir: str, totals: Totals) -> DataFrame:
     """The totals of a running aggregate over all committed batches."""
     parts = _parts(spark, table_dir)
-    return _added_up(spark.read.schema(schema).parquet(*parts), schema, keys) if parts else spark.createDataFrame([], schema)
+    return totals.add_up(spark.read.schema(totals.schema).parquet(*parts)) if parts else spark.createDataFrame([], totals.schema)
 
 
-def _store_totals(table_dir: str, schema: str, keys: Sequence[str], rows_of: Callable[[DataFrame], DataFrame]):
+def _store_totals(table_dir: str, totals: Totals, rows_of: Callable[[DataFrame], DataFrame]):
     """A batch writer that adds up what `rows_of` makes of each record."""
-    merge = lambda rows: _added_up(rows, schema, keys)
-    return lambda batch, batch_id: _write_part(merge(rows_of(batch)), table_dir, batch_id, schema, merge)
+    return lambda batch, batch_id: _write_part(totals.add_up(rows_of(batch)), table_dir, batch_id, totals.schema, totals.add_up)
 
 
 CURRENT_SCHEMA = (
@@ -223,7 +230,7 @@ def _valid(stream: DataFrame) -> DataFrame:
     return stream.where(update_rejection_reason().isNull())
 
 
-ITEM_TOTALS, ITEM_KEYS = "asin string, n_updates long, rating_sum long, last_rated_at timestamp", ["asin"]
+ITEM_TOTALS = Totals("asin string, n_updates long, rating_sum long, last_rated_at timestamp", ("asin",))
 
 
 def maintain_item_stats(
@@ -235,7 +242,7 @@ def maintain_item_stats(
         one = F.lit(1).alias("n_updates")
         return batch.select("asin", one, F.col("rating").alias("rating_sum"), F.col("rated_at").alias("last_rated_at"))
 
-    writer = _store_totals(table_dir, ITEM_TOTALS, ITEM_KEYS, rows_of)
+    writer = _store_totals(table_dir, ITEM_TOTALS, rows_of)
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(writer), checkpoint_dir, available_now)
 
@@ -246,7 +253,7 @@ def item_stats(totals: DataFrame) -> DataFrame:
     )
 
 
-DAILY_TOTALS, DAILY_KEYS = "day date, source string, n_updates long, rating_sum long", ["day", "source"]
+DAILY_TOTALS = Totals("day date, source string, n_updates long, rating_sum long", ("day", "source"))
 
 
 def count_daily_updates(
@@ -257,7 +264,7 @@ def count_daily_updates(
     def rows_of(batch: DataFrame) -> DataFrame:
         return batch.select(utc_day("rated_at").alias("day"), "source", F.lit(1).alias("n_updates"), F.col("rating").alias("rating_sum"))
 
-    writer = _store_totals(table_dir, DAILY_TOTALS, DAILY_KEYS, rows_of)
+    writer = _store_totals(table_dir, DAILY_TOTALS, rows_of)
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(writer), checkpoint_dir, available_now)
 
@@ -266,7 +273,7 @@ def daily_counts(totals: DataFrame) -> DataFrame:
     return totals.select("day", "source", "n_updates", (F.col("rating_sum") / F.col("n_updates")).alias("avg_rating"))
 
 
-ERROR_TOTALS, ERROR_KEYS = "month date, n_updates long, n_scored long, squares double", ["month"]
+ERROR_TOTALS = Totals("month date, n_updates long, n_scored long, squares double", ("month",))
 
 
 def maintain_model_error(
@@ -297,7 +304,7 @@ def maintain_model_error(
             (miss * miss).alias("squares"),
         )
 
-    writer = _store_totals(table_dir, ERROR_TOTALS, ERROR_KEYS, rows_of)
+    writer = _store_totals(table_dir, ERROR_TOTALS, rows_of)
     source = _valid(_deduplicated(stream, tolerance))
     return _run(source.writeStream.foreachBatch(writer), checkpoint_dir, available_now)
 

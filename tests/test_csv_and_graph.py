@@ -31,6 +31,20 @@ def test_headerless_round_trip_keeps_strings(spark):
     assert sorted(map(tuple, back), key=str) == sorted(AWKWARD, key=str)
 
 
+def test_large_files_are_split_unless_values_have_line_breaks(spark):
+    path = tempfile.mkdtemp(prefix="ratewise-csv-") + "/raw"
+    rows = spark.range(60_000).selectExpr("concat('A', id) as user_id", "concat('B', id) as asin", "'5' as rating")
+    write_csv(rows.coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        names = ["user_id", "asin", "rating"]
+        whole, split = (read_headerless(spark, path, names, multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.exceptAll(rows).count() == 0 and split.count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_single_file_export_with_header(spark):
     import os
 

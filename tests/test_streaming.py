@@ -108,20 +108,10 @@ def test_replayed_batch_is_not_counted_twice(spark):
     batch = spark.createDataFrame(
         [(1, "u", "a", 4, None, None, "web"), (2, "v", "a", 2, None, None, "web")], schema
     ).withColumn("rated_at", F.current_timestamp())
-    writer = streams._merge_totals(
+    writer = streams._store_totals(
         table,
-        ["asin"],
         streams.ITEM_TOTALS,
-        lambda b: b.groupBy("asin").agg(
-            F.count(F.lit(1)).alias("n_updates"),
-            F.sum(F.col("rating").cast("long")).alias("rating_sum"),
-            F.max("rated_at").alias("last_rated_at"),
-        ),
-        lambda g: g.agg(
-            F.sum("n_updates").cast("long").alias("n_updates"),
-            F.sum("rating_sum").cast("long").alias("rating_sum"),
-            F.max("last_rated_at").alias("last_rated_at"),
-        ),
+        lambda b: b.select("asin", F.lit(1).alias("n_updates"), F.col("rating").alias("rating_sum"), F.col("rated_at").alias("last_rated_at")),
     )
     writer(batch, 0)
     writer(batch, 1)
@@ -130,6 +120,41 @@ def test_replayed_batch_is_not_counted_twice(spark):
     assert (row.n_updates, row.rating_sum) == (4, 12)
 
 
+@pytest.mark.parametrize("job", ["item stats", "current ratings"])
+def test_readers_open_few_folders_after_many_batches(spark, feed_files, tables_odd, monkeypatch, job):
+    from ratewise.operators.updates import CURRENT_COLUMNS, current_ratings
+
+    monkeypatch.setattr(streams, "FOLD_BATCHES", 2)
+    out = tempfile.mkdtemp(prefix="ratewise-stream-")
+    stream = streams.read_feed_stream(spark, _source(feed_files[:5]), 1)
+    feed = spark.read.parquet(*feed_files[:5])
+    if job == "item stats":
+        streams.maintain_item_stats(stream, f"{out}/table", f"{out}/checkpoint")
+        got = streams.read_totals(spark, f"{out}/table", streams.ITEM_TOTALS).select("asin", "n_updates")
+        want = valid_updates(feed).groupBy("asin").count()
+    else:
+        none = spark.createDataFrame([], "user_id string, asin string, rating string")
+        base = spark.createDataFrame([], streams.CURRENT_SCHEMA)
+        streams.maintain_current_ratings(stream, f"{out}/table", f"{out}/checkpoint")
+        got = streams.read_current(spark, f"{out}/table", base).select(*CURRENT_COLUMNS)
+        want = current_ratings(none, feed).select(*CURRENT_COLUMNS)
+    assert [os.path.basename(p) for p in streams._parts(spark, f"{out}/table")] == ["folded-000000000003", "batch-000000000004"]
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_model_error_resumes_without_double_counting(spark, feed_files, tables_odd):
+    from ratewise.plans import inputs
+
+    maps = [read_table(spark, tables_odd, name) for name in ("user_index_map", "asin_index_map")]
+    model = inputs.saved_model(spark, tables_odd)
+    a, b = _run_twice(spark, feed_files, lambda *job: streams.maintain_model_error(job[0], *maps, *model, *job[1:]))
+    first, second = (
+        [tuple(r) for r in streams.monthly_error(streams.read_totals(spark, t, streams.ERROR_TOTALS)).collect()] for t in (a, b)
+    )
+    assert_same_rows(first, second)
+    assert sum(r[1] for r in first) == _batch_valid(spark, tables_odd).count()
+
+
 def test_current_ratings_resume_to_the_batch_merge(spark, feed_files, tables_odd):
     from ratewise.operators.updates import CURRENT_COLUMNS, base_ratings, current_ratings
     from ratewise.plans import inputs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ratewise.operators.topk import nest, recommend_unrated, top_k_items
+from ratewise.operators.topk import _COPIED_BYTES, nest, recommend_unrated, top_k_items, user_block_count
 
 
 def _factors(spark, n_users=60, n_items=45, rank=4, seed=1):
@@ -106,3 +106,21 @@ def test_many_block_pairs(spark):
     for r in got:
         by_user.setdefault(r.user_idx, []).append((r.rank, r.item_idx, r.score))
     assert {u: [(i, s) for _, i, s in sorted(v)] for u, v in by_user.items()} == want
+
+
+def test_item_copies_are_bounded_whatever_the_cores():
+    n_users, n_items, rank = 500_000_000, 1_700_000, 10
+    needed = -(-n_users // (1 << 16))
+    assert user_block_count(n_users, n_items, rank, cores=5_000) == user_block_count(n_users, n_items, rank, cores=50_000) == needed
+    blocks = user_block_count(3_000_000, n_items, rank, cores=50_000)
+    assert 46 < blocks and blocks * n_items * (4 * rank + 24) <= _COPIED_BYTES
+    assert user_block_count(10_000, 100, rank, cores=8) == 16
+
+
+def test_scaled_scores(spark):
+    users, items, uf, itf = _factors(spark)
+    scaled = itf.selectExpr("*", "if(item_idx % 2 = 0, 0.5D, 2D) as weight")
+    weights = np.array([0.5 if (1000 - j) % 2 == 0 else 2.0 for j in range(len(items))])
+    want = _brute(users, items * weights[:, None], 3)
+    got = {(r.user_idx, r.rank): (r.item_idx, r.score) for r in top_k_items(uf, scaled, 3, scale="weight").collect()}
+    assert got == {(u, rank): pair for u, rows in want.items() for rank, pair in enumerate(rows, 1)}

@@ -135,14 +135,29 @@ def per_document(docs: DataFrame, compute, schema: str, keep: tuple[str, ...] =
     made = StructType.fromDDL(schema)
     kept = [docs.schema[c] for c in keep]
     names = [f.name for f in [*kept, *made]]
+    # A text that is kept is sent once.
+    place = keep.index("text") if "text" in keep else len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, _, _ in blocks(batch.column(len(keep))):
-                part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(part.columns[-1].fill_null(""))], names)
+            for first, end, _, _ in blocks(batch.column(place)):
+                part = batch.slice(first, end - first).columns
+                yield pa.RecordBatch.from_arrays([*part[: len(keep)], *compute(part[place].fill_null(""))], names)
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, StructType([*kept, *made]))
+    sent = keep if "text" in keep else (*keep, "text")
+    return docs.select(*sent).mapInArrow(run, StructType([*kept, *made]))
+
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """``text`` and all other columns as one struct ``row``, so that columns added on the way clash with none of
+    them; `as_before` takes them out again."""
+    others = [c for c in docs.columns if c != "text"]
+    return docs.select("text", F.struct(*others, F.lit(None).cast("int").alias("_" * (1 + max(map(len, docs.columns))))).alias("row"))
+
+
+def as_before(docs: DataFrame) -> list[Column]:
+    """The columns of `docs`, taken from rows that `with_row` made of it."""
+    return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
 
 
 def stretch_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -86,8 +86,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         return pd.DataFrame({"part": group["part"][:1], "total": [total.tobytes()]})
 
     tables = docs.select("text").mapInArrow(run, "part long, total binary")
-    some = tables.groupBy((F.col("part") % 64).alias("g")).applyInPandas(add, "part long, total binary")
-    total = np.sum([np.frombuffer(r["total"]) for r in some.toLocalIterator()] or [np.zeros(size)], axis=0)
+    # However many tasks there are, no one adds up more than 64 tables, and a few are left.
+    for span in (64, 64**2, 64**3):
+        tables = tables.groupBy(F.floor(F.col("part") / span).alias("g")).applyInPandas(add, "part long, total binary")
+    total = np.sum([np.frombuffer(r["total"]) for r in tables.toLocalIterator()] or [np.zeros(size)], axis=0)
     vectors = total.reshape(BUCKETS, DIMENSIONS)
     return (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)).astype(np.float32)
 

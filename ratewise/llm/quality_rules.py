@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import SPACES
+from ratewise.llm.corpus import SPACES, as_before, with_row
 from ratewise.sources.storage import checkpoint_root
 
 WINDOW = 8
@@ -171,5 +171,5 @@ def verdicts(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that are kept, with their columns as they were."""
     # Spark does not move a filter below a row number, so the measures are taken once, not for each rule.
-    measured = measure(docs).withColumn("_row", F.monotonically_increasing_id())
-    return judge(measured).where("kept and _row >= 0").select(*docs.columns)
+    measured = measure(with_row(docs)).withColumn("number", F.monotonically_increasing_id())
+    return judge(measured).where("kept and number >= 0").select(*as_before(docs))

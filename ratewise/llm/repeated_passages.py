@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import Substrings, blocks, mix, packed, per_document
+from ratewise.llm.corpus import Substrings, blocks, mix, packed, per_document, with_row
 from ratewise.llm.shared_arrays import Repeated, repeated
 
 #: A passage this long, in bytes, is removed wherever it occurs if it occurs more than once.
@@ -67,12 +67,16 @@ def _passages(data: np.ndarray, offsets: np.ndarray, halves: Repeated) -> tuple[
     return starts, mix(ranks[starts] * np.uint64(0x9E3779B97F4A7C15) ^ ranks[starts + HALF]) if len(starts) else ranks[:0]
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(bytes, removed bytes, removed runs) by document, and what is left, packed."""
+def _cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, whole_characters: bool) -> tuple[np.ndarray, ...]:
+    """(bytes, removed bytes, removed runs) by document, and what is left, packed. With `whole_characters`, one
+    that a passage begins or ends in is removed too."""
     edges = np.zeros(len(data) + 1, np.int32)
     np.add.at(edges, starts, 1)
     np.subtract.at(edges, starts + PASSAGE, 1)
     removed = np.cumsum(edges[:-1]) > 0
+    if whole_characters and len(starts):
+        first = np.flatnonzero((data & 0xC0) != 0x80)  # all bytes but those that continue a character
+        removed = np.repeat(np.logical_or.reduceat(removed, first), np.diff(np.r_[first, len(data)]))
     opens = removed.copy()
     opens[1:] &= ~removed[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
@@ -83,7 +87,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.
     return np.diff(offsets), total(removed), total(opens), packed(kept, bounds, len(offsets) - 1)
 
 
-def remove_repeated(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def remove_repeated(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), whole_characters: bool = False) -> DataFrame:
     """The columns `keep` of every row with ``n_bytes, n_removed, n_spans`` and ``kept``: the UTF-8 bytes
     outside passages that occur more than once in `docs`, in order. A null text counts as empty; a text
     shorter than a passage is never touched; of repeated rows, each loses all its passages."""
@@ -94,7 +98,7 @@ def remove_repeated(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
         parts = []
         for _, _, data, offsets in blocks(texts):
             starts, ranks = _passages(data, offsets, halves)
-            parts.append(_cut(data, offsets, starts[whole.hold(ranks)]))
+            parts.append(_cut(data, offsets, starts[whole.hold(ranks)], whole_characters))
         *numbers, kept = zip(*parts, strict=True)
         return [*[pa.array(np.concatenate(n), pa.int64()) for n in numbers], pa.concat_arrays(kept)]
 
@@ -103,9 +107,10 @@ def remove_repeated(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
 
 def without_repeated(docs: DataFrame) -> DataFrame:
     """The rows of `docs` with their repeated passages cut out of ``text``, and ``n_chars`` to match where
-    there is one. Bytes of a character that a cut went through are dropped with the passage."""
-    cut = remove_repeated(docs, tuple(c for c in docs.columns if c != "text"))
-    whole = cut.withColumn("text", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    there is one. A character that a passage begins or ends in goes with it; a null text stays null."""
+    cut = remove_repeated(with_row(docs), ("text", "row"), whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    made = {"text": text}
     if "n_chars" in docs.columns:
-        whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.select(*docs.columns)
+        made["n_chars"] = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[made.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -10,7 +10,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -45,9 +44,24 @@ def store(folder: str, name: str, **arrays: np.ndarray) -> None:
         fs.move(part, f"{root}/{name}.{key}")
 
 
-@lru_cache(maxsize=1024)
+#: Mapped arrays by folder. A job uses a few folders at once; those of finished jobs are let go.
+_MAPPED: dict[str, dict[str, np.ndarray]] = {}
+
+
 def mapped(folder: str, name: str, kind: str) -> np.ndarray:
     """A stored array, mapped into memory; from storage that is no file system, through a local copy."""
+    if folder not in _MAPPED:
+        while len(_MAPPED) >= 4:
+            del _MAPPED[next(iter(_MAPPED))]
+    arrays = _MAPPED[folder] = _MAPPED.pop(folder, {})  # the folder used last comes last
+    if name not in arrays:
+        if len(arrays) >= 1024:
+            arrays.clear()
+        arrays[name] = _open(folder, name, kind)
+    return arrays[name]
+
+
+def _open(folder: str, name: str, kind: str) -> np.ndarray:
     fs, root = pafs.FileSystem.from_uri(folder)
     path = f"{root}/{name}"
     if not fs.get_file_info(path).size:

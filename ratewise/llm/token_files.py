@@ -24,7 +24,8 @@ INDEX_STRIDE = 1_000
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
-    """Encode every row of `docs` and write ``doc_id, before, ids``; a null text is only `end_id`."""
+    """Encode every row of `docs` and write ``doc_id, before, ids``; a null text is only `end_id`. Repeated rows are
+    stored as often as they occur, one after the other."""
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +55,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids``: the stored ids, and how many ids of the corpus stand before them."""
-    rows = spark.read.schema("doc_id long, before long, ids array<int>").orc(path).select("*", F.col("_metadata.file_name").alias("file"))
-    # One row for each file; part numbers make the names ascend as the document ids do.
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    rows = spark.read.orc(path).select("doc_id", "before", "ids", part.alias("file"))
+    # One row for each file; their numbers ascend as the document ids do.
     ends = rows.groupBy("file").agg(F.max(F.col("before") + F.size("ids")).alias("total"))
     earlier = F.coalesce(F.sum("total").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = ends.select("file", earlier.alias("offset"))
@@ -75,4 +77,5 @@ def token_digests(tokens: DataFrame) -> DataFrame:
             sizes = pa.array(np.diff(bounds), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sizes, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    key = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.mapInArrow(run, f"doc_id {key}, start long, n_tokens long, ids_crc32 long")

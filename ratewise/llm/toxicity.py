@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import Substrings, blocks, labelled_sample, lower_ascii, mix, per_document, stretch_sums, words
+from ratewise.llm.corpus import Substrings, as_before, blocks, labelled_sample, lower_ascii, mix, per_document, stretch_sums, with_row, words
 
 #: Labelled documents of each class that training uses, at most, and their total length.
 SAMPLE_ROWS = 1_500
@@ -156,19 +156,19 @@ def fit(docs: DataFrame, labels: DataFrame) -> SubwordModel | ConstantModel:
     return train(*labelled_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS))
 
 
-def _scored(docs: DataFrame, model: SubwordModel | ConstantModel, name: str, keep: tuple[str, ...]) -> DataFrame:
+def _scored(docs: DataFrame, model: SubwordModel | ConstantModel, keep: tuple[str, ...]) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         scores = np.concatenate([model.score(data, offsets) for _, _, data, offsets in blocks(texts)])
         return [pa.array(scores.astype(np.float64))]
 
-    return per_document(docs, compute, f"{name} double", keep)
+    return per_document(docs, compute, "score double", keep)
 
 
 def score(docs: DataFrame, model: SubwordModel | ConstantModel) -> DataFrame:
-    """``doc_id, score`` of every row: the probability of being toxic."""
-    return _scored(docs, model, "score", ("doc_id",))
+    """``doc_id, score`` of every row: the probability of being toxic. Repeated rows get equal scores."""
+    return _scored(docs, model, ("doc_id",))
 
 
 def keep_clean(docs: DataFrame, model: SubwordModel | ConstantModel) -> DataFrame:
     """The rows of `docs` that are not predicted toxic, with their columns as they were."""
-    return _scored(docs, model, "_toxicity", tuple(docs.columns)).where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    return _scored(with_row(docs), model, ("text", "row")).where(F.col("score") < TOXIC_FROM).select(*as_before(docs))

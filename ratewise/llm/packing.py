@@ -1,10 +1,11 @@
 """Packing of tokenized documents into fixed-length training sequences.
 
 Every document is cut into whole windows of the longest context size while it fills them; what is
-left is routed to the smallest context tier that holds it. Windows are opened with the longest
-pieces first and their gaps are filled from the shorter tiers, best fit first. A gap that no whole
-piece fits is closed by cutting one, unless it is too small to be worth a cut. What remains when
-the pieces of a pool run out becomes sequences of the shorter context sizes, which need no padding.
+left is routed to the smallest context tier that holds it. Each tier is packed into sequences of its own
+context size, the longest tier first: a piece of the tier opens a sequence, and the gap is filled from the
+shorter tiers, best fit first. A gap that no whole piece fits is closed by cutting one; only in the longest
+context a gap too small to be worth a cut is padded. What remains when the pieces of a pool run out
+becomes full sequences of still shorter contexts.
 Sequences of one context size are then dealt to step groups of near-equal real length.
 
 A pool is what one task reads in a row, so documents are never shuffled: cost is linear, memory is
@@ -63,8 +64,10 @@ class Pool:
         for shelf in shelves.values():
             shelf.sort()
         while any(shelves.values()):
-            window, gap = [], longest
-            while gap and (taken := self._take(shelves, gap)):
+            context = next(t for t in self.tiers if shelves[t])
+            size, doc, start = shelves[context].pop()
+            window, gap = [(doc, start, size)], context - size
+            while gap and (taken := self._take(shelves, gap, context)):
                 size, doc, start = taken
                 window.append((doc, start, size))
                 gap -= size
@@ -77,13 +80,13 @@ class Pool:
     def _tier(self, size: int) -> int:
         return min(t for t in self.tiers if t >= size)
 
-    def _take(self, shelves: dict, gap: int) -> tuple[int, int, int] | None:
+    def _take(self, shelves: dict, gap: int, context: int) -> tuple[int, int, int] | None:
         """The longest piece that fits, or the part of the shortest longer one that fills the gap."""
         for tier in self.tiers:
             shelf = shelves[tier]
             if shelf and shelf[0][0] <= gap:
                 return shelf.pop(bisect_right(shelf, gap, key=lambda piece: piece[0]) - 1)
-        if gap < SMALLEST_CUT:
+        if gap < SMALLEST_CUT and context == self.tiers[0]:
             return None
         for tier in reversed(self.tiers):
             if shelves[tier]:

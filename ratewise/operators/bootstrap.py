@@ -9,13 +9,18 @@ only these totals are shuffled.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Shipped by value, so that executors need NumPy but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Users whose draws are held at once.
 _USERS_AT_ONCE = 2_048
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from ratewise.functions import parse_rating
 
 ASCII_SPACE = " \t\n\r\x0b\x0c"
-NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?")
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def expected(text):

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions import dot
-from ratewise.operators import bootstrap, dictionary, folding, ranking, scoring, topk, updates
+from ratewise.functions import dot, is_blank
+from ratewise.operators import bootstrap, dictionary, folding, ranking, scoring, shared_raters, topk, updates
 from ratewise.operators.encode import encode_ids
 from ratewise.plans import inputs
 from ratewise.sources.csv import export_single_csv, read_csv_header
@@ -219,6 +219,15 @@ def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("item_idx", "asin", "similar_item_idx", "similar_asin", "similar_name", "similarity", "rank")
 
 
+def products_rated_together(spark: SparkSession, tables_dir: str, min_common: int = 5) -> DataFrame:
+    """The three products that most share each product's reviewers, also for products that the model doesn't
+    know. Every row of the raw ratings and the feed counts, whatever its rating."""
+    rows = inputs.raw(spark, tables_dir).select("user_id", "asin")
+    rows = rows.unionByName(read_table(spark, tables_dir, "rating_updates").select("user_id", "asin"))
+    pairs = rows.where(~is_blank("user_id") & ~is_blank("asin")).distinct()
+    return shared_raters.most_shared(pairs, TOP_K, min_common)
+
+
 def recommendation_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At how many users each place of the top-3 list changes between the published and the next model."""
     old, new = inputs.saved_model(spark, tables_dir), inputs.saved_model(spark, tables_dir, "_next")

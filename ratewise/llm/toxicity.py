@@ -25,6 +25,9 @@ from ratewise.llm.corpus import Substrings, as_before, blocks, labelled_sample,
 SAMPLE_ROWS = 1_500
 SAMPLE_CHARS = 6_000_000
 
+#: Text bytes, or n-grams, that training handles at once.
+TRAINING_BLOCK = 1 << 18
+
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
 DIMENSIONS = 8
@@ -100,29 +103,46 @@ class ConstantModel:
         return np.full(len(offsets) - 1, self.value)
 
 
+def _vocabulary(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """(word hashes, bounds of each text's words, distinct words in order of appearance, their n-gram buckets,
+    bounds of each word's n-grams)."""
+    none = np.zeros(0, np.uint64)
+    found, ends, new, grams, sizes = [none], [np.zeros(1, np.int64)], [none], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    # Small blocks keep the driver's memory low.
+    for _, _, data, offsets in blocks(pa.array(texts, pa.string()), TRAINING_BLOCK):
+        hashes, flat, bounds, doc_words = word_grams(data, offsets)
+        distinct, first = np.unique(hashes, return_index=True)
+        first = np.sort(first[~np.isin(distinct, np.concatenate(new))])
+        size = np.diff(bounds)[first]
+        found.append(hashes)
+        ends.append(ends[-1][-1] + doc_words[1:])
+        new.append(hashes[first])
+        grams.append(flat[np.arange(size.sum()) + np.repeat(bounds[first] - (np.cumsum(size) - size), size)])
+        sizes.append(size)
+    return *map(np.concatenate, (found, ends, new, grams)), np.cumsum(np.concatenate(sizes))
+
+
+def _gathered_sums(values: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values[rows]`` over consecutive stretches, gathered piece by piece to save memory."""
+    cuts = np.unique(np.searchsorted(bounds, np.arange(0, len(rows), TRAINING_BLOCK)))
+    pieces = zip(cuts, [*cuts[1:], len(bounds) - 1], strict=True)
+    return np.concatenate([stretch_sums(values[rows[bounds[a] : bounds[b]]], bounds[a : b + 1] - bounds[a]) for a, b in pieces])
+
+
 def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float = 0.25) -> SubwordModel | ConstantModel:
     """Fit embeddings and softmax layer by Adam on all given documents at once. Without words or
     without labels of both classes, the score is the share of toxic labels, drawn towards a half."""
     rng = np.random.default_rng(7)
-    ids, vocabulary, grams, doc_ends = [], {}, [], [0]
-    for _, _, data, offsets in blocks(pa.array(texts, pa.string())):
-        hashes, flat, bounds, doc_words = word_grams(data, offsets)
-        for a, b in zip(doc_words[:-1].tolist(), doc_words[1:].tolist(), strict=True):
-            for w, h in enumerate(hashes[a:b].tolist(), a):
-                if h not in vocabulary:
-                    vocabulary[h] = len(vocabulary)
-                    grams.append(flat[bounds[w] : bounds[w + 1]].copy())
-                ids.append(vocabulary[h])
-            doc_ends.append(len(ids))
-    if not ids or len(set(labels.tolist())) < 2:
+    found, doc_bounds, vocabulary, flat, gram_bounds = _vocabulary(texts)
+    if not len(found) or len(set(labels.tolist())) < 2:
         return ConstantModel(float((labels.sum() + 1) / (len(labels) + 2)))
-    word, doc_bounds = np.array(ids), np.array(doc_ends)
-    gram_bounds = np.cumsum([0, *map(len, grams)])
-    flat = np.concatenate(grams)
+    order = np.argsort(vocabulary)
+    word = order[np.searchsorted(vocabulary, found, sorter=order)]
     sizes = np.maximum(np.diff(gram_bounds), 1)[:, None]
     by_bucket = np.argsort(flat, kind="stable")
     used, bucket_starts = np.unique(flat[by_bucket], return_index=True)
-    owner = np.repeat(np.arange(len(grams)), np.diff(gram_bounds))[by_bucket]
+    bucket_bounds = np.r_[bucket_starts, len(flat)]
+    owner = np.repeat(np.arange(len(vocabulary), dtype=np.int32), np.diff(gram_bounds))[by_bucket]
     place = np.searchsorted(used, flat).astype(np.int32)
 
     table = rng.normal(0, 0.1, (len(used), DIMENSIONS)).astype(np.float32)
@@ -131,14 +151,14 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 25, rate: float =
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, layer, constants)]
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())).astype(np.float32) / len(labels)
     for step in range(1, epochs + 1):
-        vectors = stretch_sums(table[place], gram_bounds) / sizes
+        vectors = _gathered_sums(table, place, gram_bounds) / sizes
         logits = (vectors @ layer + constants[0])[word]
         pooled, share = _soft_maximum(logits, doc_bounds)
         error = (1 / (1 + np.exp(-(pooled + constants[1]))) - labels) * weight
-        per_word = np.bincount(word, share * np.repeat(error, np.diff(doc_bounds)), len(grams)).astype(np.float32)
+        per_word = np.bincount(word, share * np.repeat(error, np.diff(doc_bounds)), len(vocabulary)).astype(np.float32)
         per_vector = per_word[:, None] / sizes * layer
         gradients = (
-            np.add.reduceat(per_vector[owner], bucket_starts, axis=0) + 1e-7 * table,
+            _gathered_sums(per_vector, owner, bucket_bounds) + 1e-7 * table,
             vectors.T @ per_word,
             np.array([per_word.sum(), error.sum()], np.float32),
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ratewise.operators.reach import group_users
 from ratewise.operators.topk import _COPIED_BYTES, nest, recommend_unrated, top_k_items, user_block_count
 
 
@@ -124,3 +125,21 @@ def test_scaled_scores(spark):
     want = _brute(users, items * weights[:, None], 3)
     got = {(r.user_idx, r.rank): (r.item_idx, r.score) for r in top_k_items(uf, scaled, 3, scale="weight").collect()}
     assert got == {(u, rank): pair for u, rows in want.items() for rank, pair in enumerate(rows, 1)}
+
+
+@pytest.mark.parametrize("rated_share", [0, 0.3])
+def test_large_tables_are_narrowed_without_losing_an_item(spark, rated_share):
+    rng = np.random.default_rng(3)
+    users, items = (np.round((rng.normal(size=(n, 4)) + [2, 0, 0, 0]) * 8) / 8 for n in (400, 2000))
+    users[0], users[1], items[7] = 0, [-3, 0, 0, 1], items[1500]
+    table = lambda name, ids, vectors: spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], f"{name} int, features array<float>")
+    uf, itf = table("user_idx", range(0, 1200, 3), users), table("item_idx", range(1000, -1000, -1), items)
+    best = np.argsort(-(users @ items.T), axis=1)[:, :20]
+    rated = {(u * 3, 1000 - int(j)) for u in range(400) for j in best[u] if rng.random() < rated_share}
+    pairs = spark.createDataFrame(sorted(rated), "user_idx int, item_idx int")
+    got = {}
+    for r in recommend_unrated(uf, itf, pairs, 3, narrow_from=0).orderBy("rank").collect():
+        got.setdefault(r.user_idx, []).append((r.item_idx, r.score))
+    assert got == _brute(users, items, 3, frozenset(rated))
+    asked = group_users(uf, itf, 400, 2000, 3).needing(items)
+    assert np.mean([len(groups) == 1 for groups in asked]) > 0.5  # most items only go to users of no group

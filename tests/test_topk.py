@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -143,3 +145,10 @@ def test_large_tables_are_narrowed_without_losing_an_item(spark, rated_share):
     assert got == _brute(users, items, 3, frozenset(rated))
     asked = group_users(uf, itf, 400, 2000, 3).needing(items)
     assert np.mean([len(groups) == 1 for groups in asked]) > 0.5  # most items only go to users of no group
+
+
+def test_vectors_of_large_tables_are_spread_before_they_are_measured(spark):
+    _, _, uf, itf = _factors(spark, n_users=60, n_items=300)
+    found = top_k_items(uf.coalesce(1), itf.coalesce(1), 3, narrow_from=0, user_block=20)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"RepartitionByExpression \[(\w+_idx)#\d+\], (\d+)", plan) == [("user_idx", "3"), ("item_idx", "15")]

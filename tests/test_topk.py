@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ratewise.operators.reach import group_users
-from ratewise.operators.topk import _COPIED_BYTES, nest, recommend_unrated, top_k_items, user_block_count
+from ratewise.operators.topk import _COPIED_BYTES, nest, recommend_unrated, top_k_items, user_block_count, with_rated
 
 
 def _factors(spark, n_users=60, n_items=45, rank=4, seed=1):
@@ -152,3 +152,10 @@ def test_vectors_of_large_tables_are_spread_before_they_are_measured(spark):
     found = top_k_items(uf.coalesce(1), itf.coalesce(1), 3, narrow_from=0, user_block=20)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert re.findall(r"RepartitionByExpression \[(\w+_idx)#\d+\], (\d+)", plan) == [("user_idx", "3"), ("item_idx", "15")]
+
+
+def test_users_without_ratings_have_an_empty_list(spark):
+    _, _, uf, _ = _factors(spark, n_users=3)
+    rated = spark.createDataFrame([(3, 7)], "user_idx int, item_idx int")
+    assert {r.user_idx: r._rated for r in with_rated(uf, rated).collect()} == {0: [], 3: [7], 6: []}
+    assert [r._rated for r in with_rated(uf, None).collect()] == [[], [], []]

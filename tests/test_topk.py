@@ -159,3 +159,22 @@ def test_users_without_ratings_have_an_empty_list(spark):
     rated = spark.createDataFrame([(3, 7)], "user_idx int, item_idx int")
     assert {r.user_idx: r._rated for r in with_rated(uf, rated).collect()} == {0: [], 3: [7], 6: []}
     assert [r._rated for r in with_rated(uf, None).collect()] == [[], [], []]
+
+
+def test_scores_that_single_precision_cannot_tell_apart(spark):
+    # The best items of the first user are the shortest, so they are scored last.
+    items = [(j, [1 + j * 2.0**-30, 0.0, (-1) ** j * (900 - j) / 100]) for j in range(900)]
+    itf = spark.createDataFrame(items, "item_idx int, features array<double>")
+    uf = spark.createDataFrame([(0, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0])], "user_idx int, features array<double>")
+    got = top_k_items(uf, itf, 3).where("user_idx = 0").orderBy("rank").collect()
+    assert [(r.item_idx, r.score) for r in got] == [(j, 1 + j * 2.0**-30) for j in (899, 898, 897)]
+
+
+def test_groups_know_how_many_items_they_need(spark):
+    rng = np.random.default_rng(3)
+    users, items = (rng.normal(size=(n, 4)) + [2, 0, 0, 0] for n in (400, 2000))
+    table = lambda name, vectors: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], f"{name} int, features array<double>")
+    groups = group_users(table("user_idx", users), table("item_idx", items), 400, 2000, 3)
+    asked = np.bincount(np.concatenate(groups.needing(items).to_list()), minlength=len(groups.floors))
+    assert groups.needed.tolist() == (asked / 2000).tolist()
+    assert groups.needed[0] == 1 and groups.needed[1:].max() < 0.9

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 
 from ratewise.operators.graph import user_components
 from ratewise.plans import inputs
-from ratewise.sources.csv import export_single_csv, read_csv_header, read_headerless, write_csv
+from ratewise.sources.csv import export_single_csv, read_csv_header, read_headerless, through_single_csv, write_csv
 from tests.compare import union_find_components
 
 # Awkward made-up values: delimiters, quotes, tabs, line breaks, padding, leading zeros.
@@ -46,8 +47,6 @@ def test_large_files_are_split_unless_values_have_line_breaks(spark):
 
 
 def test_single_file_export_with_header(spark):
-    import os
-
     path = tempfile.mkdtemp(prefix="ratewise-csv-") + "/export"
     rows = [(1, 2, 0.5, "Name, with comma"), (3, 4, 1.25, 'He said "hi"\t'), (5, 6, 2.0, None)]
     df = spark.createDataFrame(rows, "item_idx int, user_idx int, rating double, product_name string").repartition(4)
@@ -60,6 +59,22 @@ def test_single_file_export_with_header(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_single_file_is_read_back_by_many_tasks_unless_names_have_line_breaks(spark):
+    path = tempfile.mkdtemp(prefix="ratewise-csv-") + "/export"
+    rows = spark.range(60_000).selectExpr("cast(id % 7 as int) as item_idx", "cast(id as int) as user_idx", "concat('a, \"b\" ', id % 7) as name")
+    broken = spark.createDataFrame([(1, -1, "line\nbreak"), (2, -2, "carriage\rreturn"), (3, -3, None)], rows.schema)
+    schema = "item_idx int, user_idx int, name string"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        for df, n, many in ((rows, 60_000, True), (rows.unionByName(broken), 60_003, False), (rows.limit(0), 0, False)):
+            back = through_single_csv(df, path, schema, "item_idx")
+            assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+            assert (back.rdd.getNumPartitions() > 1) == many
+            assert back.count() == n and back.exceptAll(df).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_components_match_union_find(spark, tables_small):
     rows = inputs.usable(spark, tables_small)
     edges = [(r.user_idx, r.item_idx) for r in rows.select("user_idx", "item_idx").collect()]
